@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landgrid.functions.dates import parse_layer_date, unreadable_date
-from landgrid.functions.geometry import shape_area
+from landgrid import session
+from landgrid.functions.geometry import UTM_CENTRAL_MERIDIANS, reproject_to_wgs84, shape_area
 from landgrid.schemas import BUILDING_LAYER, PARCEL_LAYER
 from landgrid.sources import archives
 from landgrid.sources.tables import read_table
@@ -105,6 +106,23 @@ def bad_input_rejects(listing: DataFrame, buildings: DataFrame, parcels: DataFra
 # ---------------------------------------------------------------------------
 
 
+def reproject_building_layer(buildings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Every vertex to EPSG:4326 for rows in a supported UTM zone; the rest as rejects."""
+    supported = F.col("srid").isin(*UTM_CENTRAL_MERIDIANS)
+    rows = buildings.where(supported).select(
+        "source_id", "OID", reproject_to_wgs84(F.col("shape"), F.col("srid")).alias("shape"))
+    rejects = buildings.where(~F.coalesce(supported, F.lit(False))).select(
+        "source_id", "OID", "srid",
+        F.when(F.col("srid").isNull(), "missing_crs").otherwise("unsupported_crs").alias("reason"))
+    return rows, rejects
+
+
+def run_reproject_wgs84(spark: SparkSession, tables_dir: str) -> DataFrame:
+    session.ship_package(spark)
+    rows, _ = reproject_building_layer(read_table(spark, tables_dir, "building_layer"))
+    return rows
+
+
 def run_geometry_area(spark: SparkSession, tables_dir: str) -> DataFrame:
     return geometry_area(read_table(spark, tables_dir, "building_layer"))
 

@@ -58,10 +58,12 @@ def matched_pairs(buildings: DataFrame, parcels: DataFrame, reproject: bool = Tr
     return within_join(b, p)
 
 
-def prepared_rows_from_pairs(pairs: DataFrame, day: str) -> DataFrame:
+def prepared_rows_from_pairs(pairs: DataFrame, day: str, keep_source: bool = False) -> DataFrame:
     """Map matched pairs to the prepared columns; rows without a district are left out."""
     rows = pairs.where(F.col("p_GEMARKUNG").isNotNull() & (F.col("p_GEMARKUNG") != ""))
+    source = [F.col("source_id")] if keep_source else []
     return rows.select(
+        *source,
         F.col("b_OID").alias("building_identifier"),
         F.col("p_OID").alias("parcel_identifier"),
         shape_to_wkb(F.col("b_shape")).alias("geometry"),
@@ -79,9 +81,10 @@ def prepared_rows_from_pairs(pairs: DataFrame, day: str) -> DataFrame:
     )
 
 
-def prepare_rows(buildings: DataFrame, parcels: DataFrame, day: str = DEFAULT_DAY) -> DataFrame:
-    """The prepared rows of one day (not yet written)."""
-    return prepared_rows_from_pairs(matched_pairs(buildings, parcels), day)
+def prepare_rows(buildings: DataFrame, parcels: DataFrame, day: str = DEFAULT_DAY,
+                 keep_source: bool = False) -> DataFrame:
+    """The prepared rows of one day (not yet written); optionally with ``source_id``."""
+    return prepared_rows_from_pairs(matched_pairs(buildings, parcels), day, keep_source)
 
 
 def prepare_snapshot(spark: SparkSession, buildings: DataFrame, parcels: DataFrame,
@@ -197,3 +200,29 @@ def run_unmatched_buildings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 PREPARED_OUTPUT_COLUMNS = PREPARED_COLUMNS + ["day"]
+
+
+def write_prepared_by_district(spark: SparkSession, day_rows: DataFrame, store_root: str,
+                               day: str = DEFAULT_DAY) -> DataFrame:
+    """Write one day's rows with one partition per district; rows per written district.
+
+    Every row is kept: equal district names from several sources share a
+    partition, and names with '/', spaces or umlauts are escaped in the path.
+    The counts are read back from the written day.
+    """
+    snapshots.replace_day(spark, day_rows.drop("day"), store_root, day)
+    return snapshots.read_store(spark, store_root, day).groupBy("district").agg(
+        F.count(F.lit(1)).alias("row_count"))
+
+
+def run_write_prepared_by_district(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY,
+                                   store_root: str | None = None) -> DataFrame:
+    from landgrid.sources.tables import read_prepared
+
+    store_root = store_root or session.work_dir(spark, "prepared")
+    return write_prepared_by_district(spark, read_prepared(spark, tables_dir, day), store_root, day)
+
+
+WRITE_PREPARED_BY_DISTRICT_SQL = f"""
+SELECT district, COUNT(*) AS row_count FROM prepared_rows WHERE day = '{DEFAULT_DAY}' GROUP BY district
+"""
