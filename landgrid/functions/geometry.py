@@ -264,12 +264,43 @@ def wkb_to_shape(wkb: pa.Array) -> pa.Array:
     return shapes_to_arrow(shapes)
 
 
+def _flat(arr: pa.Array):
+    """Offsets, coordinates and validity of a shape column, for the batch kernels."""
+    arr, poly_off, ring_off, pt_off, xs, ys = _levels(arr)
+    valid = arr.is_valid().to_numpy(zero_copy_only=False)
+    return poly_off.astype(np.int64), ring_off.astype(np.int64), pt_off.astype(np.int64), xs, ys, valid
+
+
+def _points_per_row(levels) -> np.ndarray:
+    poly_off, ring_off, pt_off = levels[0], levels[1], levels[2]
+    return np.diff(pt_off[ring_off[poly_off]])
+
+
 @arrow_udf(BooleanType())
 def shape_within(building: pa.Array, parcel: pa.Array) -> pa.Array:
-    """Exact planar test: the building lies within the parcel (see kernels.within)."""
-    bs = shapes_from_arrow(building)
-    ps = shapes_from_arrow(parcel)
-    return pa.array(
-        [b is not None and p is not None and kernels.within(b, p) for b, p in zip(bs, ps)],
-        type=pa.bool_(),
-    )
+    """Exact planar test: the building lies within the parcel (see within_batch).
+
+    Rows are processed in chunks whose (building points x parcel points)
+    work stays bounded, so parcels with many vertices cannot blow up memory.
+    """
+    from landgrid.functions import within_batch
+
+    if isinstance(building, pa.ChunkedArray):
+        building = building.combine_chunks()
+    if isinstance(parcel, pa.ChunkedArray):
+        parcel = parcel.combine_chunks()
+    n = len(building)
+    out = np.zeros(n, dtype=bool)
+    if n == 0:
+        return pa.array(out)
+    work = (_points_per_row(_flat(building)) + 1) * (_points_per_row(_flat(parcel)) + 1)
+    bounds = np.cumsum(work)
+    start = 0
+    while start < n:
+        base = bounds[start - 1] if start else 0
+        stop = int(np.searchsorted(bounds, base + within_batch.MAX_CHUNK_WORK, side="right"))
+        stop = min(max(stop, start + 1), n)
+        out[start:stop] = within_batch.within_many(
+            _flat(building.slice(start, stop - start)), _flat(parcel.slice(start, stop - start)))
+        start = stop
+    return pa.array(out, type=pa.bool_())

@@ -98,9 +98,16 @@ def within_join(
     ``key``); null or empty shapes match nothing.  Repeated input rows give
     repeated output rows.
     """
+    spark = buildings.sparkSession
     cells = parcel_cells(parcels, parcel_shape)
     probes = building_probes(buildings, grid_levels(cells), building_shape)
-    joined = probes.join(cells, [key, "_level", "_cx", "_cy"])
+    # Spread candidate pairs by cell before the exact test.  With a sort-merge
+    # join this is the join's own distribution (no extra exchange); when the
+    # parcel side is small enough to broadcast it still splits the Python
+    # work over many tasks instead of the input's file splits.
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    join_keys = [key, "_level", "_cx", "_cy"]
+    joined = probes.repartition(parts, *join_keys).join(cells, join_keys)
     in_box = (
         (F.col("_bbox.xmin") >= F.col("_pbox.xmin")) & (F.col("_bbox.xmax") <= F.col("_pbox.xmax"))
         & (F.col("_bbox.ymin") >= F.col("_pbox.ymin")) & (F.col("_bbox.ymax") <= F.col("_pbox.ymax"))

@@ -47,8 +47,8 @@ def matched_pairs(buildings: DataFrame, parcels: DataFrame, reproject: bool = Tr
     ``reproject`` only sources with a CRS in both layers take part and the
     test runs in lon/lat; without it, the test is planar in source units.
     """
-    b = _prefixed(buildings, "b_").withColumn("b_area", shape_area(F.col("b_shape")))
-    p = _prefixed(parcels, "p_")
+    b = session.spread(_prefixed(buildings, "b_")).withColumn("b_area", shape_area(F.col("b_shape")))
+    p = session.spread(_prefixed(parcels, "p_"))
     if reproject:
         ok = sources_with_crs(buildings, parcels)
         b = b.join(ok, "source_id", "left_semi").withColumn(

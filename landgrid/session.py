@@ -61,3 +61,17 @@ def prepare(spark: SparkSession) -> SparkSession:
     """Ship the package and return the session, for jobs that use Python UDFs."""
     ship_package(spark)
     return spark
+
+
+def spread(df):
+    """Round-robin a DataFrame whose scan gives fewer partitions than the cluster has cores.
+
+    Heavy per-row work (reprojection, exact geometry tests) runs where the
+    rows are; a layer stored as one small file would otherwise run it in a
+    single task.  Large inputs already split into many partitions and are
+    returned unchanged, so this adds no shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
