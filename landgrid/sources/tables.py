@@ -35,6 +35,7 @@ def read_prepared_store(spark: SparkSession, root: str, day: str | None = None)
         spark.read.schema(PREPARED_SCHEMA)
         .option("basePath", root)
         .parquet(root)
+        .select(*PREPARED_SCHEMA.names)
     )
     if day is not None:
         df = df.where(F.col("day") == F.lit(day))

@@ -60,7 +60,7 @@ def start_prepare_stream(building_stream: DataFrame, parcels: DataFrame, store_r
 def read_stream_store(spark: SparkSession, store_root: str, day: str | None = None) -> DataFrame:
     """Prepared rows written by the stream; the source level is dropped."""
     schema = StructType(PREPARED_SCHEMA.fields + [StructField("source_id", StringType())])
-    df = spark.read.schema(schema).option("basePath", store_root).parquet(store_root).drop("source_id")
+    df = spark.read.schema(schema).option("basePath", store_root).parquet(store_root).select(*PREPARED_SCHEMA.names)
     return df if day is None else df.where(F.col("day") == day)
 
 
