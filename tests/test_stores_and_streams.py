@@ -119,10 +119,10 @@ def test_extract_members_from_real_archives(spark, scratch_dir):
     raw = os.path.join(scratch_dir, "raw")
     written = archives.extract_members(stored, selection, raw, "20240801").collect()
     assert len(written) == 5
-    assert sorted(os.listdir(os.path.join(raw, "day=20240801", "a"))) == sorted(
+    assert sorted(os.listdir(os.path.join(raw, "day=20240801", "good.zip", "a"))) == sorted(
         f"Flurstueck.{ext}" for ext in ("cpg", "dbf", "prj", "shp", "shx"))
     rejects = {(r.level, r.reason) for r in archives.member_rejects(listing).collect()}
     assert ("archive", "fetch_failed") in rejects and ("member", "path_escapes") in rejects
     # A rerun writes the same files again without duplicates.
     archives.extract_members(stored, selection, raw, "20240801").collect()
-    assert len(os.listdir(os.path.join(raw, "day=20240801", "a"))) == 5
+    assert len(os.listdir(os.path.join(raw, "day=20240801", "good.zip", "a"))) == 5
