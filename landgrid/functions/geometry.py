@@ -153,7 +153,7 @@ def shapes_to_arrow(shapes: list) -> pa.Array:
 
 
 @arrow_udf(SHAPE_TYPE)
-def reproject_to_wgs84(shape: pa.Array, srid: pa.Array) -> pa.Array:
+def _reproject_batch(shape: pa.Array, srid: pa.Array) -> pa.Array:
     """Every vertex from its UTM zone (by EPSG code) to lon/lat degrees.
 
     Keeps the nesting and point counts; rows with an unsupported or null
@@ -190,6 +190,12 @@ def reproject_to_wgs84(shape: pa.Array, srid: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(row_offsets, poly_arr, mask=pa.array(~row_ok))
 
 
+# Marked non-deterministic only so the optimizer never copies it below a
+# filter or exchange: pushed-down filters on its output would otherwise make
+# Spark evaluate the reprojection twice.
+reproject_to_wgs84 = _reproject_batch.asNondeterministic()
+
+
 @arrow_udf(BinaryType())
 def shape_to_wkb(shape: pa.Array) -> pa.Array:
     """Little-endian WKB: a polygon for one part, else a multipolygon."""
