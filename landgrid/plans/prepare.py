@@ -231,3 +231,23 @@ def run_write_prepared_by_district(spark: SparkSession, tables_dir: str, day: st
 WRITE_PREPARED_BY_DISTRICT_SQL = f"""
 SELECT district, COUNT(*) AS row_count FROM prepared_rows WHERE day = '{DEFAULT_DAY}' GROUP BY district
 """
+
+
+def prepare_from_raw(spark: SparkSession, raw_day_dir: str, store_root: str,
+                     day: str = DEFAULT_DAY, records_per_partition: int = 50000) -> DataFrame:
+    """Raw zone to one stored prepared day: pair layers, scan shapefiles, prepare, swap in.
+
+    Each source folder under ``raw_day_dir`` (``<archive>/<inner path>``) is
+    one ``source_id``; folders with only one layer give no rows.
+    """
+    from landgrid.schemas import BUILDING_LAYER, PARCEL_LAYER
+    from landgrid.sources import archives
+    from landgrid.sources.shapefile import read_layer
+
+    session.ship_package(spark)
+    pairs = archives.pair_layers_in_raw_zone(spark, raw_day_dir).select("source_id")
+    buildings = read_layer(spark, raw_day_dir, BUILDING_LAYER, records_per_partition).join(
+        pairs, "source_id", "left_semi")
+    parcels = read_layer(spark, raw_day_dir, PARCEL_LAYER, records_per_partition).join(
+        pairs, "source_id", "left_semi")
+    return prepare_snapshot(spark, buildings, parcels, store_root, day)
