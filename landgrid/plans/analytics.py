@@ -431,7 +431,7 @@ def run_snapshot_changes(spark: SparkSession, tables_dir: str, day_a: str = "202
     return snapshot_changes(read_prepared(spark, tables_dir), day_a, day_b)
 
 
-# Reference SQL for the default parameters of each job above.
+# DuckDB SQL stating the expected result of each job above with default parameters.
 LIST_CADASTRAL_SQL = LISTING_SQL_TEMPLATE.format(where="", limit=100, offset=0)
 LIST_CADASTRAL_FOR_DAY_SQL = LISTING_SQL_TEMPLATE.format(where=_where_day(DEFAULT_DAY), limit=100, offset=0)
 BUILDING_POTENTIAL_SQL = BUILDING_POTENTIAL_SQL_TEMPLATE.format(where="")

@@ -26,6 +26,6 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,job,sql,ordered", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, data_dir, folder, name, job, sql, ordered):
+def test_matches_expected_sql(spark, data_dir, folder, name, job, sql, ordered):
     tables = os.path.join(data_dir, folder)
     assert_same_rows(job(spark, tables), tables, sql, ordered=ordered)
