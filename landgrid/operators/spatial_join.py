@@ -5,9 +5,12 @@ nested-loop join.  This operator turns it into an equi-join on grid cells
 (a partition-based spatial join):
 
 * Each parcel gets a grid level from its own bounding box: the smallest
-  power of two ``2**level`` that is at least its width and height.  At that
-  level its box covers at most 2 x 2 cells, so it is copied at most four
-  times, whatever its size (roads and rivers land on coarse levels).
+  power of four ``4**level`` that is at least its width and height.  At
+  that level its box covers at most 2 x 2 cells, so it is copied at most
+  four times, whatever its size (roads and rivers land on coarse levels).
+  Steps of four keep the number of levels, and so the number of probes per
+  building, small; the few extra candidates per cell are dropped by the box
+  filter inside the join.
 * Each building probes, at every level present among the parcels that is
   not finer than itself, only the cell holding its box's lower-left corner.
   A building inside a parcel has that corner inside the parcel's box, so
@@ -27,10 +30,11 @@ from pyspark.sql import functions as F
 
 from landgrid.functions.geometry import is_empty_shape, shape_bbox, shape_within
 
-# Levels are powers of two of the coordinate unit; this bounds the list of
-# levels a building probes (2**-40 to 2**40 covers millimetres to planets).
-MIN_LEVEL = -40
-MAX_LEVEL = 40
+# Cells are powers of LEVEL_BASE coordinate units; the level range bounds
+# the list of levels a building probes (4**-20 to 4**20 spans any CRS unit).
+LEVEL_BASE = 4.0
+MIN_LEVEL = -20
+MAX_LEVEL = 20
 
 
 def _with_box(df: DataFrame, shape: str, prefix: str) -> DataFrame:
@@ -47,15 +51,22 @@ def _with_box(df: DataFrame, shape: str, prefix: str) -> DataFrame:
 
 
 def _level(extent) -> F.Column:
-    raw = F.ceil(F.log2(extent)).cast("int")
+    raw = F.ceil(F.log(LEVEL_BASE, extent)).cast("int")
     return F.least(F.greatest(raw, F.lit(MIN_LEVEL)), F.lit(MAX_LEVEL))
 
 
+def _cell_size(level) -> F.Column:
+    return F.pow(F.lit(LEVEL_BASE), level)
+
+
 def parcel_cells(parcels: DataFrame, shape: str = "p_shape") -> DataFrame:
     """Parcels with their grid level and one row per covered cell."""
     p = _with_box(parcels, shape, "_p").where(F.col("_pextent") > 0)
     p = p.withColumn("_level", _level(F.col("_pextent")))
-    size = F.pow(F.lit(2.0), F.col("_level"))
+    # Rounding in the logarithm must never leave a parcel larger than its cell.
+    p = p.withColumn("_level", F.when(_cell_size(F.col("_level")) < F.col("_pextent"), F.col("_level") + 1)
+                     .otherwise(F.col("_level")))
+    size = _cell_size(F.col("_level"))
     return (
         p.withColumn("_cx", F.explode(F.sequence(
             F.floor(F.col("_pbox.xmin") / size), F.floor(F.col("_pbox.xmax") / size))))
@@ -76,9 +87,9 @@ def building_probes(buildings: DataFrame, levels: list[int], shape: str = "b_sha
         return b.where(F.lit(False)).withColumn("_level", F.lit(0)).withColumn(
             "_cx", F.lit(0).cast("bigint")).withColumn("_cy", F.lit(0).cast("bigint"))
     probe = F.filter(F.array(*[F.lit(lv) for lv in levels]),
-                     lambda lv: F.pow(F.lit(2.0), lv) >= F.col("_bextent"))
+                     lambda lv: _cell_size(lv) >= F.col("_bextent"))
     b = b.withColumn("_level", F.explode(probe))
-    size = F.pow(F.lit(2.0), F.col("_level"))
+    size = _cell_size(F.col("_level"))
     return (
         b.withColumn("_cx", F.floor(F.col("_bbox.xmin") / size))
         .withColumn("_cy", F.floor(F.col("_bbox.ymin") / size))

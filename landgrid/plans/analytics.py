@@ -56,11 +56,27 @@ def cadastral_listing(prepared: DataFrame, day: str | None = None) -> DataFrame:
     return rows.select(*LISTING_COLUMNS).distinct()
 
 
+PAGE_KEY = ["district", "building_identifier", "parcel_identifier"]
+
+
 def list_cadastral(prepared: DataFrame, num_results: int = 100, page: int = 0,
                    day: str | None = None) -> DataFrame:
-    """One page of the distinct listing, ordered by district then identifiers."""
-    validate_page(num_results, page)
-    return paginate(cadastral_listing(prepared, day), ascending(LISTING_ORDER), num_results, page)
+    """One page of the distinct listing, ordered by district then identifiers.
+
+    Only rows that can reach the page are formatted as WKT: each distinct
+    (district, building, parcel) key gives at least one listing row, so the
+    page lies within the first ``offset + limit`` keys.  Those keys (a set
+    bounded by the page parameters) are broadcast to select the candidate
+    rows, which are formatted, de-duplicated and ordered.
+    """
+    offset = validate_page(num_results, page)
+    rows = _rows(prepared, day).select(*PREPARED_COLUMNS).distinct()
+    keys = rows.select(*PAGE_KEY).distinct().orderBy(*ascending(PAGE_KEY)).limit(offset + num_results)
+    candidates = rows.join(F.broadcast(keys), rows[PAGE_KEY[0]].eqNullSafe(keys[PAGE_KEY[0]])
+                           & rows[PAGE_KEY[1]].eqNullSafe(keys[PAGE_KEY[1]])
+                           & rows[PAGE_KEY[2]].eqNullSafe(keys[PAGE_KEY[2]]), "left_semi")
+    listing = candidates.withColumn("geometry", wkb_to_wkt(F.col("geometry"))).select(*LISTING_COLUMNS).distinct()
+    return paginate(listing, ascending(LISTING_ORDER), num_results, page)
 
 
 def export_cadastral_listing(spark: SparkSession, prepared: DataFrame, out_dir: str) -> DataFrame:
