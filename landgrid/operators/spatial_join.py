@@ -20,7 +20,10 @@ nested-loop join.  This operator turns it into an equi-join on grid cells
 
 The key (normally ``source_id``) keeps sources apart.  Cells are small, so a
 source holding most of the data still spreads over many join partitions;
-repeated records that pile into one cell are split by adaptive skew handling.
+repeated records that pile into one cell are split by adaptive skew-join
+handling, which is why the join keeps Spark's own shuffle.  Callers with a
+small input should spread it first (``session.spread``) so the per-row work
+runs in parallel.
 """
 
 from __future__ import annotations
@@ -109,16 +112,12 @@ def within_join(
     ``key``); null or empty shapes match nothing.  Repeated input rows give
     repeated output rows.
     """
-    spark = buildings.sparkSession
     cells = parcel_cells(parcels, parcel_shape)
     probes = building_probes(buildings, grid_levels(cells), building_shape)
-    # Spread candidate pairs by cell before the exact test.  With a sort-merge
-    # join this is the join's own distribution (no extra exchange); when the
-    # parcel side is small enough to broadcast it still splits the Python
-    # work over many tasks instead of the input's file splits.
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    join_keys = [key, "_level", "_cx", "_cy"]
-    joined = probes.repartition(parts, *join_keys).join(cells, join_keys)
+    # The join's own shuffle (not a fixed repartition) lets adaptive execution
+    # split a cell crowded with repeated records across tasks; a broadcast
+    # join keeps the probe side's partitioning.
+    joined = probes.join(cells, [key, "_level", "_cx", "_cy"])
     in_box = (
         (F.col("_bbox.xmin") >= F.col("_pbox.xmin")) & (F.col("_bbox.xmax") <= F.col("_pbox.xmax"))
         & (F.col("_bbox.ymin") >= F.col("_pbox.ymin")) & (F.col("_bbox.ymax") <= F.col("_pbox.ymax"))
