@@ -84,7 +84,8 @@ def serving_rows(winning: DataFrame, table: str, sync_time: datetime.datetime) -
     cols = []
     for target in schema.names:
         if target == "fast_api_sync":
-            cols.append(F.lit(sync_time).cast("timestamp_ntz").alias(target))
+            # Built from text so the session time zone cannot shift the wall-clock value.
+            cols.append(F.lit(sync_time.isoformat(sep=" ")).cast("timestamp_ntz").alias(target))
         elif target == "geometry":
             cols.append(wkb_to_multipolygon(F.col(fields[target]))["geometry"].alias(target))
         else:
