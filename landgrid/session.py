@@ -14,18 +14,18 @@ import zipfile
 
 from pyspark.sql import SparkSession
 
-_SHIPPED: set[int] = set()
+_SHIPPED: set[tuple[int, str]] = set()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make ``landgrid`` importable on Python workers (once per context)."""
+def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
+    """Make a package (``landgrid`` by default) importable on Python workers, once per context."""
     sc = spark.sparkContext
-    key = id(sc._jsc)
+    package_dir = package_dir or os.path.dirname(os.path.abspath(__file__))
+    key = (id(sc._jsc), package_dir)
     if key in _SHIPPED:
         return
-    package_dir = os.path.dirname(os.path.abspath(__file__))
     zip_dir = tempfile.mkdtemp(prefix="landgrid-pyfiles-")
-    zip_path = os.path.join(zip_dir, "landgrid.zip")
+    zip_path = os.path.join(zip_dir, os.path.basename(package_dir) + ".zip")
     with zipfile.ZipFile(zip_path, "w") as zf:
         for root, _dirs, files in os.walk(package_dir):
             for name in files:
