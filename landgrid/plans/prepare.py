@@ -105,13 +105,6 @@ def prepare_snapshot(spark: SparkSession, buildings: DataFrame, parcels: DataFra
     return snapshots.read_store(spark, store_root, day)
 
 
-def prepare_rejects(buildings: DataFrame, parcels: DataFrame) -> DataFrame:
-    """Layers skipped for a missing CRS or a missing partner layer, with a reason."""
-    from landgrid.plans.layers import layer_rejects
-
-    return layer_rejects(buildings, parcels)
-
-
 def dropped_null_district_rows(buildings: DataFrame, parcels: DataFrame) -> DataFrame:
     """Matches left out of the prepared table because the parcel has no district."""
     pairs = matched_pairs(buildings, parcels)

@@ -19,13 +19,7 @@ from pyspark.sql import functions as F
 from landgrid import session
 from landgrid.functions.geometry import wkb_to_multipolygon, wkb_to_wkt
 from landgrid.operators import serving_store
-from landgrid.schemas import (
-    BUILDINGS_SCHEMA,
-    DEFAULT_DAY,
-    PARCELS_SCHEMA,
-    PREPARED_COLUMNS,
-    SERVING_SCHEMAS,
-)
+from landgrid.schemas import DEFAULT_DAY, PREPARED_COLUMNS, SERVING_SCHEMAS
 from landgrid.sources.tables import read_prepared, read_table
 
 # Columns each serving table takes from the winning prepared row.

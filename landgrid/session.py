@@ -57,12 +57,6 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/landgrid/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def prepare(spark: SparkSession) -> SparkSession:
-    """Ship the package and return the session, for jobs that use Python UDFs."""
-    ship_package(spark)
-    return spark
-
-
 def spread(df):
     """Round-robin a DataFrame whose scan gives fewer partitions than the cluster has cores.
 

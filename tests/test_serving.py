@@ -4,6 +4,7 @@ import os
 import pytest
 
 from landgrid.plans import serving as S
+from landgrid.schemas import BUILDINGS_SCHEMA
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -32,7 +33,7 @@ def test_upsert_is_idempotent_and_keeps_other_rows(spark, scratch_dir):
     registry = spark.createDataFrame(
         [("b1", None, 1.0, 1, "x", "old", None, datetime.datetime(2020, 1, 1)),
          ("b9", None, 9.0, 9, "y", "keep", None, datetime.datetime(2020, 1, 1))],
-        S.BUILDINGS_SCHEMA)
+        BUILDINGS_SCHEMA)
     serving_store.create_if_missing(spark, root, "buildings", registry)
     import numpy as np
 
