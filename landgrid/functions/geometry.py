@@ -223,6 +223,29 @@ def wkb_to_wkt(wkb: pa.Array) -> pa.Array:
     return pa.array(out, type=pa.string())
 
 
+@arrow_udf(BinaryType())
+def canonical_wkb(wkb: pa.Array) -> pa.Array:
+    """Little-endian re-encoding of polygon and multipolygon WKB, type kept.
+
+    Two footprints print as the same WKT exactly when their canonical bytes
+    are equal; unreadable bytes are passed through unchanged.
+    """
+    out = []
+    for data in wkb.to_pylist():
+        if data is None:
+            out.append(None)
+            continue
+        try:
+            gtype, polygons = kernels.decode_wkb(data)
+            if gtype == kernels.WKB_POLYGON:
+                out.append(kernels.encode_wkb(polygons, multi=False))
+            else:
+                out.append(kernels.encode_wkb(polygons, multi=True))
+        except (kernels.WkbError, ValueError):
+            out.append(data)
+    return pa.array(out, type=pa.binary())
+
+
 MULTIPOLYGON_RESULT = StructType([
     StructField("geometry", BinaryType()),
     StructField("error", StringType()),

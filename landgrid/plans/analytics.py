@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landgrid import session
-from landgrid.functions.geometry import wkb_to_wkt
+from landgrid.functions.geometry import canonical_wkb, wkb_to_wkt
 from landgrid.operators.paging import ascending, number_rows, paginate, validate_page
 from landgrid.schemas import DEFAULT_DAY, LISTING_COLUMNS, PREPARED_COLUMNS
 from landgrid.sources.tables import read_prepared
@@ -48,12 +48,17 @@ LISTING_ORDER = ["district", "building_identifier", "parcel_identifier"] + [
 
 
 def cadastral_listing(prepared: DataFrame, day: str | None = None) -> DataFrame:
-    """Distinct listing rows with the footprint as WKT text."""
-    rows = _rows(prepared, day).select(*PREPARED_COLUMNS)
-    # Drop exact repeats (mostly the same record on several days) while the
-    # footprint is still compact WKB, then format and de-duplicate on text.
+    """Distinct listing rows with the footprint as WKT text.
+
+    Footprints are first brought to canonical little-endian WKB, which maps
+    one-to-one to WKT, so a single de-duplication on compact bytes (one
+    shuffle, combined map-side) gives the distinct listing; only distinct
+    rows are formatted.
+    """
+    rows = _rows(prepared, day).select(*PREPARED_COLUMNS).withColumn(
+        "geometry", canonical_wkb(F.col("geometry")))
     rows = rows.distinct().withColumn("geometry", wkb_to_wkt(F.col("geometry")))
-    return rows.select(*LISTING_COLUMNS).distinct()
+    return rows.select(*LISTING_COLUMNS)
 
 
 PAGE_KEY = ["district", "building_identifier", "parcel_identifier"]
