@@ -141,20 +141,32 @@ def parcels_without_buildings(buildings: DataFrame, parcels: DataFrame) -> DataF
     return parcels.select("source_id", "OID").distinct().join(matched, ["source_id", "OID"], "left_anti")
 
 
+def sources_missing_crs(buildings: DataFrame, parcels: DataFrame) -> DataFrame:
+    """Sources with a row lacking a CRS code in either layer."""
+    def missing(df: DataFrame) -> DataFrame:
+        return df.where(F.col("srid").isNull()).select("source_id")
+
+    return missing(buildings).unionByName(missing(parcels)).distinct()
+
+
 def unmatched_buildings(buildings: DataFrame, parcels: DataFrame) -> DataFrame:
-    """Buildings (source, OID) that match no parcel, with the reason."""
+    """Buildings (source, OID) that match no parcel, with the reason.
+
+    ``no_shape`` when every row of the building has no shape, else ``no_crs``
+    when a row of its source lacks a CRS in either layer, else ``no_parcel``.
+    """
     matched = _match_keys(buildings, parcels).select("source_id", F.col("b_OID").alias("OID"))
-    ok = sources_with_crs(buildings, parcels).withColumn("has_crs", F.lit(True))
+    no_crs = sources_missing_crs(buildings, parcels).withColumn("no_crs", F.lit(True))
     per_building = buildings.groupBy("source_id", "OID").agg(
         F.min(is_empty_shape(F.col("shape"))).alias("no_shape")
     )
     return (
         per_building.join(matched, ["source_id", "OID"], "left_anti")
-        .join(ok, "source_id", "left")
+        .join(no_crs, "source_id", "left")
         .select(
             "source_id", "OID",
             F.when(F.col("no_shape"), "no_shape")
-            .when(F.col("has_crs").isNull(), "no_crs")
+            .when(F.col("no_crs").isNotNull(), "no_crs")
             .otherwise("no_parcel").alias("reason"),
         )
     )

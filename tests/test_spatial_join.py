@@ -92,3 +92,21 @@ def test_reprojected_matches_brute_force(spark, data_dir):
     expected = _brute_force(spark, proj(bl), proj(pl))
     got = {(r.source_id, r.b_OID, r.p_OID) for r in P.matched_pairs(bl, pl).select("source_id", "b_OID", "p_OID").collect()}
     assert got == expected
+
+
+def test_unmatched_reasons(spark, data_dir):
+    folder = os.path.join(data_dir, "odd")
+    b = spark.read.parquet(f"{folder}/building_layer.parquet")
+    p = spark.read.parquet(f"{folder}/parcel_layer.parquet")
+    # A source that exists only in the building layer: its buildings lie in no parcel.
+    lonely = b.limit(3).withColumn("source_id", F.lit("extra.zip/only_buildings"))
+    got = {(r.source_id, r.OID): r.reason for r in P.unmatched_buildings(b.unionByName(lonely), p).collect()}
+    assert {got[("extra.zip/only_buildings", r.OID)] for r in lonely.collect()} <= {"no_parcel", "no_shape"}
+    missing = {r.source_id for r in P.sources_missing_crs(b, p).collect()}
+    matched = {(r.source_id, r.b_OID) for r in P.matched_pairs(b, p).select("source_id", "b_OID").collect()}
+    for (source, oid), reason in got.items():
+        assert (source, oid) not in matched
+        if reason == "no_crs":
+            assert source in missing
+        if reason == "no_parcel":
+            assert source not in missing
