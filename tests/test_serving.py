@@ -53,3 +53,19 @@ def test_upsert_is_idempotent_and_keeps_other_rows(spark, scratch_dir):
     empty = spark.createDataFrame([], PREPARED_SCHEMA)
     third = {r.identifier: r for r in S.upsert_table(spark, empty, root, "buildings", "20240801", sync).collect()}
     assert third == first
+
+
+def test_loading_a_day_twice_equals_loading_it_once(spark, data_dir, scratch_dir):
+    from landgrid.operators import serving_store
+    from landgrid.sources.tables import read_prepared, read_table
+    from tests.oracle import normalise
+
+    tables = os.path.join(data_dir, "odd")
+    root = os.path.join(scratch_dir, "serving")
+    serving_store.create_if_missing(spark, root, "parcels", read_table(spark, tables, "parcel_registry"))
+    prepared = read_prepared(spark, tables)
+    sync = datetime.datetime(2024, 8, 1, 12, 30)
+    once = normalise([tuple(r) for r in S.upsert_table(spark, prepared, root, "parcels", "20240801", sync).collect()])
+    twice = normalise([tuple(r) for r in S.upsert_table(spark, prepared, root, "parcels", "20240801", sync).collect()])
+    assert once == twice
+    assert len(serving_store.versions(spark, root, "parcels")) == 3
