@@ -24,7 +24,7 @@ from landgrid.functions import kernels
 
 # Upper bound on (points x edges) elements held at once; rows are processed
 # in chunks below it so memory stays flat for parcels with many vertices.
-MAX_CHUNK_WORK = 2_000_000
+MAX_CHUNK_WORK = 250_000
 
 
 class Flat:
