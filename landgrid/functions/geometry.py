@@ -208,21 +208,73 @@ def shape_to_wkb(shape: pa.Array) -> pa.Array:
     return pa.array(out, type=pa.binary())
 
 
-@arrow_udf(StringType())
-def wkb_to_wkt(wkb: pa.Array) -> pa.Array:
-    """WKT text of polygon and multipolygon WKB; null for null or unreadable bytes."""
-    out = []
-    for data in wkb.to_pylist():
+def _format_numbers(values: np.ndarray) -> pa.Array:
+    """Shortest plain decimals that read back to the same doubles, without '.0'."""
+    text = pa.compute.cast(pa.array(values, type=pa.float64()), pa.string())
+    scientific = np.asarray(pa.compute.match_substring(text, "e").to_numpy(zero_copy_only=False), dtype=bool)
+    if scientific.any():
+        fixed = text.to_numpy(zero_copy_only=False).astype(object)
+        for i in np.nonzero(scientific)[0]:
+            fixed[i] = kernels.format_number(values[i])
+        text = pa.array(fixed, type=pa.string())
+    return text
+
+
+def _wrap(text: pa.Array, left: str, right: str) -> pa.Array:
+    return pa.compute.binary_join_element_wise(left, text, right, "")
+
+
+def wkt_batch(values: list) -> pa.Array:
+    """WKT of a list of WKB values, built with Arrow list joins over all coordinates at once."""
+    kinds, xs, ys = [], [], []
+    ring_sizes, poly_sizes, row_sizes = [], [], []
+    for data in values:
         if data is None:
-            out.append(None)
+            kinds.append(None)
+            row_sizes.append(0)
             continue
         try:
-            out.append(kernels.wkt_from_polygons(*kernels.decode_wkb(data)))
+            gtype, polygons = kernels.decode_wkb(data)
         except kernels.WkbError:
+            kinds.append(None)
+            row_sizes.append(0)
+            continue
+        kinds.append(gtype)
+        row_sizes.append(len(polygons))
+        for rings in polygons:
+            poly_sizes.append(len(rings))
+            for ring in rings:
+                ring_sizes.append(ring.shape[0])
+                xs.append(ring[:, 0])
+                ys.append(ring[:, 1])
+    x = np.concatenate(xs) if xs else np.empty(0)
+    y = np.concatenate(ys) if ys else np.empty(0)
+    points = pa.compute.binary_join_element_wise(_format_numbers(x), _format_numbers(y), " ")
+
+    def grouped(items: pa.Array, sizes: list) -> pa.Array:
+        offsets = pa.array(np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)]).astype(np.int32))
+        return _wrap(pa.compute.binary_join(pa.ListArray.from_arrays(offsets, items), ", "), "(", ")")
+
+    rings_text = grouped(points, ring_sizes)
+    polys_text = grouped(rings_text, poly_sizes)
+    rows_text = grouped(polys_text, row_sizes).to_pylist()
+    out = []
+    for kind, text in zip(kinds, rows_text):
+        if kind is None:
             out.append(None)
+        elif kind == kernels.WKB_POLYGON:
+            out.append("POLYGON EMPTY" if text == "()" else "POLYGON " + text[1:-1])
+        else:
+            out.append("MULTIPOLYGON EMPTY" if text == "()" else "MULTIPOLYGON " + text)
     return pa.array(out, type=pa.string())
 
 
+@arrow_udf(StringType())
+def wkb_to_wkt(wkb: pa.Array) -> pa.Array:
+    """WKT text of polygon and multipolygon WKB; null for null or unreadable bytes."""
+    return wkt_batch(wkb.to_pylist())
+
+
 @arrow_udf(BinaryType())
 def canonical_wkb(wkb: pa.Array) -> pa.Array:
     """Little-endian re-encoding of polygon and multipolygon WKB, type kept.
