@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
@@ -161,7 +162,7 @@ def _reproject_batch(shape: pa.Array, srid: pa.Array) -> pa.Array:
     """
     arr, poly_off, ring_off, pt_off, xs, ys = _levels(shape)
     codes = srid.to_numpy(zero_copy_only=False)
-    codes = np.where(pa.compute.is_null(srid).to_numpy(zero_copy_only=False), -1, codes).astype(np.int64)
+    codes = np.where(pc.is_null(srid).to_numpy(zero_copy_only=False), -1, codes).astype(np.int64)
     # Map each point to its row to pick the zone.
     n_points_per_ring = np.diff(pt_off)
     n_rings_per_poly = np.diff(ring_off)
@@ -210,8 +211,8 @@ def shape_to_wkb(shape: pa.Array) -> pa.Array:
 
 def _format_numbers(values: np.ndarray) -> pa.Array:
     """Shortest plain decimals that read back to the same doubles, without '.0'."""
-    text = pa.compute.cast(pa.array(values, type=pa.float64()), pa.string())
-    scientific = np.asarray(pa.compute.match_substring(text, "e").to_numpy(zero_copy_only=False), dtype=bool)
+    text = pc.cast(pa.array(values, type=pa.float64()), pa.string())
+    scientific = np.asarray(pc.match_substring(text, "e").to_numpy(zero_copy_only=False), dtype=bool)
     if scientific.any():
         fixed = text.to_numpy(zero_copy_only=False).astype(object)
         for i in np.nonzero(scientific)[0]:
@@ -221,7 +222,7 @@ def _format_numbers(values: np.ndarray) -> pa.Array:
 
 
 def _wrap(text: pa.Array, left: str, right: str) -> pa.Array:
-    return pa.compute.binary_join_element_wise(left, text, right, "")
+    return pc.binary_join_element_wise(left, text, right, "")
 
 
 def wkt_batch(values: list) -> pa.Array:
@@ -249,11 +250,11 @@ def wkt_batch(values: list) -> pa.Array:
                 ys.append(ring[:, 1])
     x = np.concatenate(xs) if xs else np.empty(0)
     y = np.concatenate(ys) if ys else np.empty(0)
-    points = pa.compute.binary_join_element_wise(_format_numbers(x), _format_numbers(y), " ")
+    points = pc.binary_join_element_wise(_format_numbers(x), _format_numbers(y), " ")
 
     def grouped(items: pa.Array, sizes: list) -> pa.Array:
         offsets = pa.array(np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)]).astype(np.int32))
-        return _wrap(pa.compute.binary_join(pa.ListArray.from_arrays(offsets, items), ", "), "(", ")")
+        return _wrap(pc.binary_join(pa.ListArray.from_arrays(offsets, items), ", "), "(", ")")
 
     rings_text = grouped(points, ring_sizes)
     polys_text = grouped(rings_text, poly_sizes)
