@@ -95,27 +95,23 @@ def is_empty_shape(shape: Column) -> Column:
 # ---------------------------------------------------------------------------
 
 
+def _unnest(lists: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """Zero-based offsets of a list array and exactly the child values they cover."""
+    off = lists.offsets.to_numpy().astype(np.int64)
+    child = lists.values.slice(int(off[0]), int(off[-1] - off[0]))
+    return off - off[0], child
+
+
 def _levels(arr: pa.Array):
-    """Offsets of the three list levels and the flat x/y arrays."""
+    """Offsets of the three list levels and the flat x/y arrays, for any slicing."""
     if isinstance(arr, pa.ChunkedArray):
         arr = arr.combine_chunks()
-    if arr.offset != 0 or (len(arr) and arr.offsets[0].as_py() != 0):
-        # Rebase a sliced array so every level's offsets start at zero.
-        arr = arr.take(pa.array(np.arange(len(arr))))
-    polys = arr
-    rings = polys.values
-    points = rings.values
-    pts = points.values
+    poly_off, rings = _unnest(arr)
+    ring_off, points = _unnest(rings)
+    pt_off, pts = _unnest(points)
     xs = pts.field("x").to_numpy(zero_copy_only=False).astype(np.float64)
     ys = pts.field("y").to_numpy(zero_copy_only=False).astype(np.float64)
-    return (
-        arr,
-        polys.offsets.to_numpy(),
-        rings.offsets.to_numpy(),
-        points.offsets.to_numpy(),
-        xs,
-        ys,
-    )
+    return arr, poly_off, ring_off, pt_off, xs, ys
 
 
 def shapes_from_arrow(arr: pa.Array) -> list:

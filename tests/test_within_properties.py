@@ -59,3 +59,22 @@ def test_batch_kernel_matches_jts(spark, pairs):
         if not (bg.isValid() and pg.isValid()):
             continue
         assert bool(got[i]) == bool(bg.within(pg)), (to_wkt(_rows(bs)), to_wkt(_rows(ps)))
+
+
+def test_sliced_batches_decode_like_fresh_ones(data_dir):
+    import os
+
+    import pyarrow.parquet as pq
+
+    from landgrid.functions.geometry import shapes_from_arrow
+
+    path = os.path.join(data_dir, "sf0.01", "building_layer.parquet")
+    column = pq.read_table(path, columns=["shape"]).column("shape").combine_chunks()
+    for start in (0, 3, 1001):
+        part = column.slice(start, 300)
+        fresh = pa.array(part.to_pylist(), type=part.type)
+        assert within_many(_flat(part), _flat(part)).tolist() == within_many(_flat(fresh), _flat(fresh)).tolist()
+        for a, b in zip(shapes_from_arrow(part), shapes_from_arrow(fresh)):
+            assert (a is None) == (b is None)
+            if a is not None:
+                assert [[r.tolist() for r in p] for p in a] == [[r.tolist() for r in p] for p in b]
