@@ -365,6 +365,74 @@ FROM ids i
 """
 
 
+# ---------------------------------------------------------------------------
+# Site coverage and floor area
+# ---------------------------------------------------------------------------
+
+
+def parcel_site_coverage(prepared: DataFrame, day: str = DEFAULT_DAY) -> DataFrame:
+    """Share of each parcel's registered area covered by buildings on one day.
+
+    Per (district, parcel): distinct buildings on it, their summed footprint
+    (each building once, even if its row repeats) and the registered parcel
+    area (the largest value seen); ``coverage`` is footprint over parcel area,
+    null when the parcel area is missing or zero.  Two aggregations that
+    combine map-side; a parcel with very many buildings never gathers rows.
+    """
+    per_building = _rows(prepared, day).groupBy("district", "parcel_identifier", "building_identifier").agg(
+        F.max("building_area").alias("building_area"),
+        F.max("parcel_area").alias("parcel_area"),
+    )
+    per_parcel = per_building.groupBy("district", "parcel_identifier").agg(
+        F.count(F.lit(1)).alias("buildings"),
+        F.sum("building_area").alias("built_area"),
+        F.max("parcel_area").alias("parcel_area"),
+    )
+    return per_parcel.withColumn(
+        "coverage", F.when(F.col("parcel_area") != 0, F.col("built_area") / F.col("parcel_area")))
+
+
+PARCEL_SITE_COVERAGE_SQL = f"""
+WITH b AS (
+  SELECT district, parcel_identifier, building_identifier,
+         MAX(building_area) AS building_area, MAX(parcel_area) AS parcel_area
+  FROM prepared_rows WHERE day = '{DEFAULT_DAY}'
+  GROUP BY district, parcel_identifier, building_identifier
+)
+SELECT district, parcel_identifier, COUNT(*) AS buildings, SUM(building_area) AS built_area,
+       MAX(parcel_area) AS parcel_area, SUM(building_area) / NULLIF(MAX(parcel_area), 0) AS coverage
+FROM b GROUP BY district, parcel_identifier
+"""
+
+
+def district_floor_area(prepared: DataFrame, day: str = DEFAULT_DAY) -> DataFrame:
+    """Gross floor area (footprint times storeys) per district on one day.
+
+    Each building counts once per district (its largest footprint and storey
+    count of the day); buildings without a storey count are reported apart.
+    """
+    per_building = _rows(prepared, day).groupBy("district", "building_identifier").agg(
+        F.max("building_area").alias("building_area"),
+        F.max("num_floors").alias("num_floors"),
+    )
+    return per_building.groupBy("district").agg(
+        F.count(F.lit(1)).alias("buildings"),
+        F.sum(F.col("building_area") * F.col("num_floors")).alias("floor_area"),
+        F.sum(F.when(F.col("num_floors").isNull(), 1).otherwise(0)).cast("bigint").alias("buildings_without_floors"),
+    )
+
+
+DISTRICT_FLOOR_AREA_SQL = f"""
+WITH b AS (
+  SELECT district, building_identifier, MAX(building_area) AS building_area, MAX(num_floors) AS num_floors
+  FROM prepared_rows WHERE day = '{DEFAULT_DAY}' GROUP BY district, building_identifier
+)
+SELECT district, COUNT(*) AS buildings, SUM(building_area * num_floors) AS floor_area,
+       SUM(CASE WHEN num_floors IS NULL THEN 1 ELSE 0 END) AS buildings_without_floors
+FROM b GROUP BY district
+"""
+
+
 # ---------------------------------------------------------------------------
 # Jobs over a tables folder
 # ---------------------------------------------------------------------------
@@ -374,6 +442,14 @@ def _where_day(day: str | None) -> str:
     return "" if day is None else f"WHERE day = '{day}'"
 
 
+def run_parcel_site_coverage(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
+    return parcel_site_coverage(read_prepared(spark, tables_dir, day), day)
+
+
+def run_district_floor_area(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
+    return district_floor_area(read_prepared(spark, tables_dir, day), day)
+
+
 def run_distinct_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return distinct_records(read_prepared(spark, tables_dir))
 

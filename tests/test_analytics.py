@@ -21,6 +21,8 @@ CASES = [
     ("snapshot_changes", A.run_snapshot_changes, A.SNAPSHOT_CHANGES_SQL, False),
     ("list_cadastral", A.run_list_cadastral, A.LIST_CADASTRAL_SQL, True),
     ("list_cadastral_for_day", A.run_list_cadastral_for_day, A.LIST_CADASTRAL_FOR_DAY_SQL, True),
+    ("parcel_site_coverage", A.run_parcel_site_coverage, A.PARCEL_SITE_COVERAGE_SQL, False),
+    ("district_floor_area", A.run_district_floor_area, A.DISTRICT_FLOOR_AREA_SQL, False),
 ]
 
 
