@@ -126,3 +126,40 @@ def test_extract_members_from_real_archives(spark, scratch_dir):
     # A rerun writes the same files again without duplicates.
     archives.extract_members(stored, selection, raw, "20240801").collect()
     assert len(os.listdir(os.path.join(raw, "day=20240801", "good.zip", "a"))) == 5
+
+
+def test_stream_upserts_resume_after_a_stop(spark, data_dir, scratch_dir):
+    import datetime
+
+    from landgrid.operators import serving_store
+    from landgrid.schemas import PREPARED_SCHEMA
+
+    tables = os.path.join(data_dir, "sf0.001")
+    prepared = read_prepared(spark, tables)
+    days = sorted(r.day for r in prepared.select("day").distinct().collect())
+    arrivals = os.path.join(scratch_dir, "arrivals")
+    root = os.path.join(scratch_dir, "serving")
+    checkpoint = os.path.join(scratch_dir, "checkpoint")
+    serving_store.create_if_missing(spark, root, "parcels", read_table(spark, tables, "parcel_registry"))
+    sync = datetime.datetime(2024, 8, 1)
+
+    def arrive(day):
+        prepared.where(F.col("day") == day).coalesce(1).write.parquet(os.path.join(arrivals, f"day={day}"))
+
+    def run_stream():
+        stream = spark.readStream.schema(PREPARED_SCHEMA).option("maxFilesPerTrigger", 1).parquet(arrivals)
+        stream_upserts.start_serving_upserts(stream, root, checkpoint, sync, tables=("parcels",)).awaitTermination()
+
+    for day in days[:2]:
+        arrive(day)
+    run_stream()
+    versions_after_stop = len(serving_store.versions(spark, root, "parcels"))
+    for day in days[2:]:
+        arrive(day)
+    run_stream()
+    # One new version per arrived day: none skipped, none applied twice.
+    assert len(serving_store.versions(spark, root, "parcels")) == versions_after_stop + len(days) - 2
+    expected = read_table(spark, tables, "parcel_registry")
+    for day in days:
+        expected = serving.upsert(expected, prepared.where(F.col("day") == day), "parcels", sync)
+    assert _rows(serving_store.read(spark, root, "parcels")) == _rows(expected)
