@@ -82,3 +82,24 @@ def create_if_missing(spark: SparkSession, root: str, table: str, initial: DataF
     df = initial.select(*schema.names) if initial is not None else spark.createDataFrame([], schema)
     commit(spark, df, root, table)
     return True
+
+
+def register(spark: SparkSession, root: str, table: str, database: str = "serving") -> str:
+    """Create the namespace and a catalog table over the current version, or repoint it.
+
+    Lets users query ``serving.buildings`` by name; each commit moves the
+    table's location to the new version, so queries never read a version
+    that is still being written.
+    """
+    path = current_path(spark, root, table)
+    if path is None:
+        raise FileNotFoundError(f"serving table {table} does not exist under {root}")
+    name = f"{database}.{table}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{root.rstrip('/')}/_catalog'")
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+        spark.sql(f"REFRESH TABLE {name}")
+    else:
+        columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SERVING_SCHEMAS[table].fields)
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION '{path}'")
+    return name

@@ -129,13 +129,26 @@ def geometry_to_wkt(registry: DataFrame) -> DataFrame:
     return registry.select("identifier", wkb_to_wkt(F.col("geometry")).alias("wkt"))
 
 
-def describe_serving_tables(spark: SparkSession, root: str) -> DataFrame:
-    """One row per column of each serving table, in declared order."""
-    rows = []
+def create_serving_tables(spark: SparkSession, root: str, database: str = "serving") -> list[str]:
+    """Create the namespace and both serving tables when missing; existing rows stay.
+
+    The tables are also registered in the catalog as ``<database>.buildings``
+    and ``<database>.parcels`` over their current versions.
+    """
+    names = []
     for table in ("buildings", "parcels"):
-        schema = serving_store.read(spark, root, table).schema
+        serving_store.create_if_missing(spark, root, table)
+        names.append(serving_store.register(spark, root, table, database))
+    return names
+
+
+def describe_serving_tables(spark: SparkSession, names: list[str]) -> DataFrame:
+    """One row per column of each catalog serving table, in declared order."""
+    rows = []
+    for name in names:
+        schema = spark.table(name).schema
         for pos, field in enumerate(schema.fields, start=1):
-            rows.append((table, pos, field.name, field.dataType.simpleString()))
+            rows.append((name.split(".")[-1], pos, field.name, field.dataType.simpleString()))
     return spark.createDataFrame(
         rows, "serving_table string, row_position int, column_name string, data_type string")
 
@@ -231,10 +244,10 @@ def run_backfill_serving_tables(spark: SparkSession, tables_dir: str,
 
 def run_create_serving_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = _seeded_store(spark, tables_dir)
-    # A second run on existing tables must leave them alone.
-    serving_store.create_if_missing(spark, root, "buildings")
-    serving_store.create_if_missing(spark, root, "parcels")
-    return describe_serving_tables(spark, root)
+    # Running it on the existing tables leaves them and their rows alone.
+    names = create_serving_tables(spark, root)
+    names = create_serving_tables(spark, root)
+    return describe_serving_tables(spark, names)
 
 
 def run_geometry_to_multipolygon(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY) -> DataFrame:

@@ -69,3 +69,20 @@ def test_loading_a_day_twice_equals_loading_it_once(spark, data_dir, scratch_dir
     twice = normalise([tuple(r) for r in S.upsert_table(spark, prepared, root, "parcels", "20240801", sync).collect()])
     assert once == twice
     assert len(serving_store.versions(spark, root, "parcels")) == 3
+
+
+def test_catalog_tables_follow_each_commit(spark, data_dir, scratch_dir):
+    from landgrid.operators import serving_store
+    from landgrid.sources.tables import read_prepared, read_table
+
+    tables = os.path.join(data_dir, "sf0.001")
+    root = os.path.join(scratch_dir, "serving")
+    serving_store.create_if_missing(spark, root, "buildings", read_table(spark, tables, "building_registry"))
+    names = S.create_serving_tables(spark, root, database="serving_test")
+    before = spark.table("serving_test.buildings").count()
+    assert before == read_table(spark, tables, "building_registry").count()
+    assert S.create_serving_tables(spark, root, database="serving_test") == names
+    assert spark.table("serving_test.buildings").count() == before
+    S.upsert_table(spark, read_prepared(spark, tables), root, "buildings", "20240801")
+    serving_store.register(spark, root, "buildings", "serving_test")
+    assert spark.table("serving_test.buildings").count() == serving_store.read(spark, root, "buildings").count()
