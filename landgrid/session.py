@@ -69,3 +69,19 @@ def spread(df):
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def local_path(path: str) -> str:
+    """A path for Python's own file calls: ``file:`` URIs become plain paths.
+
+    Code that opens files from Python (shapefile decoding, archive
+    extraction) needs a file system mounted at the same path on every node;
+    other URI schemes are refused rather than misread as relative paths.
+    """
+    if path.startswith("file://"):
+        return path[len("file://"):]
+    if path.startswith("file:"):
+        return path[len("file:"):]
+    if "://" in path or (":" in path.split("/")[0] and not path.startswith("/")):
+        raise ValueError(f"{path} is not on a mounted file system")
+    return path
