@@ -85,3 +85,17 @@ def local_path(path: str) -> str:
     if "://" in path or (":" in path.split("/")[0] and not path.startswith("/")):
         raise ValueError(f"{path} is not on a mounted file system")
     return path
+
+
+def filesystem(path: str):
+    """A PyArrow file system and the path within it, for files opened from Python tasks.
+
+    Plain paths and ``file:`` URIs map to the local file system; other URIs
+    (``s3://``, ``hdfs://``, ...) to PyArrow's matching file system, so tasks
+    on any node reach the same files without a shared mount.
+    """
+    from pyarrow import fs as pafs
+
+    if path.startswith("file:") or "://" not in path:
+        return pafs.LocalFileSystem(), os.path.abspath(local_path(path))
+    return pafs.FileSystem.from_uri(path)
