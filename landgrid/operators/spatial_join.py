@@ -36,6 +36,8 @@ from landgrid.functions.geometry import is_empty_shape, shape_bbox, shape_within
 # Cells are powers of LEVEL_BASE coordinate units; the level range bounds
 # the list of levels a building probes (4**-20 to 4**20 spans any CRS unit).
 LEVEL_BASE = 4.0
+# Columns this operator adds while joining; they are dropped from its result.
+HELPER_COLUMNS = ["_bbox", "_bextent", "_pbox", "_pextent", "_level", "_cx", "_cy"]
 MIN_LEVEL = -20
 MAX_LEVEL = 20
 
@@ -123,5 +125,4 @@ def within_join(
         & (F.col("_bbox.ymin") >= F.col("_pbox.ymin")) & (F.col("_bbox.ymax") <= F.col("_pbox.ymax"))
     )
     matched = joined.where(in_box).where(shape_within(F.col(building_shape), F.col(parcel_shape)))
-    helper = [c for c in matched.columns if c.startswith("_")]
-    return matched.drop(*helper)
+    return matched.drop(*HELPER_COLUMNS)
