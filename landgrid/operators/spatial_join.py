@@ -101,19 +101,45 @@ def building_probes(buildings: DataFrame, levels: list[int], shape: str = "b_sha
     )
 
 
+# Above this estimated size of the building side, the join moves only ids
+# and boxes through the grid and fetches shapes and rows afterwards.
+NARROW_JOIN_BYTES = 8 * 1024**3
+
+
 def within_join(
     buildings: DataFrame,
     parcels: DataFrame,
     key: str = "source_id",
     building_shape: str = "b_shape",
     parcel_shape: str = "p_shape",
+    narrow: bool | None = None,
 ) -> DataFrame:
     """Inner join of building rows to the parcel rows of the same key containing them.
 
     Both inputs keep all their columns (their names must not clash, except
     ``key``); null or empty shapes match nothing.  Repeated input rows give
-    repeated output rows.
+    repeated output rows.  ``narrow`` picks the strategy; by default it
+    follows Spark's size estimate of the building side (see ``NARROW_JOIN_BYTES``).
     """
+    if narrow is None:
+        narrow = _estimated_bytes(buildings) > NARROW_JOIN_BYTES
+    if narrow:
+        return within_join_narrow(buildings, parcels, key, building_shape, parcel_shape)
+    return within_join_wide(buildings, parcels, key, building_shape, parcel_shape)
+
+
+def _estimated_bytes(df: DataFrame) -> int:
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def within_join_wide(
+    buildings: DataFrame,
+    parcels: DataFrame,
+    key: str = "source_id",
+    building_shape: str = "b_shape",
+    parcel_shape: str = "p_shape",
+) -> DataFrame:
+    """The grid join carrying whole rows: one shuffle per side, best for moderate inputs."""
     cells = parcel_cells(parcels, parcel_shape)
     probes = building_probes(buildings, grid_levels(cells), building_shape)
     # The join's own shuffle (not a fixed repartition) lets adaptive execution
@@ -126,3 +152,51 @@ def within_join(
     )
     matched = joined.where(in_box).where(shape_within(F.col(building_shape), F.col(parcel_shape)))
     return matched.drop(*HELPER_COLUMNS)
+
+
+def _row_id(df: DataFrame) -> F.Column:
+    """A 96-bit id of a row's full content: repeated rows share it, others practically never do."""
+    cols = [F.col(c) for c in df.columns]
+    return F.struct(F.xxhash64(*cols).alias("h1"), F.hash(*cols).alias("h2"))
+
+
+def within_join_narrow(
+    buildings: DataFrame,
+    parcels: DataFrame,
+    key: str = "source_id",
+    building_shape: str = "b_shape",
+    parcel_shape: str = "p_shape",
+) -> DataFrame:
+    """The grid join moving only ids and boxes, for very large inputs.
+
+    Probes are multiplied by the number of grid levels, so they carry just
+    (key, row id, box, cell).  Candidate pairs that pass the box filter are
+    de-duplicated, get their two shapes by id for the exact test, and the
+    matching ids are joined back to the full rows; repeated rows share an id
+    and so keep their multiplicity.
+    """
+    b = buildings.withColumn("_bid", _row_id(buildings))
+    p = parcels.withColumn("_pid", _row_id(parcels))
+    cells = parcel_cells(p.select(key, "_pid", parcel_shape), parcel_shape).drop(parcel_shape)
+    probes = building_probes(b.select(key, "_bid", building_shape), grid_levels(cells), building_shape).drop(
+        building_shape)
+    in_box = (
+        (F.col("_bbox.xmin") >= F.col("_pbox.xmin")) & (F.col("_bbox.xmax") <= F.col("_pbox.xmax"))
+        & (F.col("_bbox.ymin") >= F.col("_pbox.ymin")) & (F.col("_bbox.ymax") <= F.col("_pbox.ymax"))
+    )
+    candidates = (
+        probes.join(cells, [key, "_level", "_cx", "_cy"]).where(in_box)
+        .select(key, "_bid", "_pid").distinct()
+    )
+    b_shapes = b.select("_bid", building_shape).dropDuplicates(["_bid"])
+    p_shapes = p.select("_pid", parcel_shape).dropDuplicates(["_pid"])
+    matched = (
+        candidates.join(b_shapes, "_bid").join(p_shapes, "_pid")
+        .where(shape_within(F.col(building_shape), F.col(parcel_shape)))
+        .select(key, "_bid", "_pid")
+    )
+    return (
+        b.join(matched, [key, "_bid"])
+        .join(p, [key, "_pid"])
+        .drop("_bid", "_pid")
+    )

@@ -110,3 +110,18 @@ def test_unmatched_reasons(spark, data_dir):
             assert source in missing
         if reason == "no_parcel":
             assert source not in missing
+
+
+def test_narrow_and_wide_joins_agree(spark, data_dir):
+    from landgrid.operators.spatial_join import within_join_narrow, within_join_wide
+    from landgrid.plans.prepare import _prefixed
+    from tests.oracle import normalise
+
+    session.ship_package(spark)
+    folder = os.path.join(data_dir, "odd")
+    b = _prefixed(spark.read.parquet(f"{folder}/building_layer.parquet"), "b_")
+    p = _prefixed(spark.read.parquet(f"{folder}/parcel_layer.parquet"), "p_")
+    cols = ["source_id", "b_OID", "b_AKTUALIT", "p_OID", "p_GEMARKUNG"]
+    wide = normalise([tuple(r) for r in within_join_wide(b, p).select(*cols).collect()])
+    narrow = normalise([tuple(r) for r in within_join_narrow(b, p).select(*cols).collect()])
+    assert wide == narrow and len(wide) > 1000
