@@ -158,25 +158,36 @@ def describe_serving_tables(spark: SparkSession, names: list[str]) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
+def _current(spark: SparkSession, root: str, table: str, given: dict | None) -> DataFrame:
+    """The table to load on top of: a given DataFrame, else the store's current version."""
+    if given and table in given:
+        return given[table]
+    serving_store.create_if_missing(spark, root, table)
+    return serving_store.read(spark, root, table)
+
+
 def load_day(spark: SparkSession, prepared: DataFrame, root: str, day: str,
-             sync_time: datetime.datetime | None = None) -> DataFrame:
-    """Load one prepared day into both serving tables under ``root``; report counts."""
+             sync_time: datetime.datetime | None = None, current: dict | None = None) -> DataFrame:
+    """Load one prepared day into both serving tables under ``root``; report counts.
+
+    ``current`` may supply the tables to load on top of (for example tables
+    kept elsewhere); the results become the next versions under ``root``.
+    """
     session.ship_package(spark)
     sync_time = sync_time or default_sync_time(day)
     day_rows = prepared.where(F.col("day") == F.lit(day))
     reports = []
     for table in ("buildings", "parcels"):
-        serving_store.create_if_missing(spark, root, table)
-        current = serving_store.read(spark, root, table)
-        counts = load_counts(current, day_rows, table).collect()
-        serving_store.commit(spark, upsert(current, day_rows, table, sync_time), root, table)
+        current_table = _current(spark, root, table, current)
+        counts = load_counts(current_table, day_rows, table).collect()
+        serving_store.commit(spark, upsert(current_table, day_rows, table, sync_time), root, table)
         reports.extend(counts)
     return spark.createDataFrame(
         reports, "serving_table string, inserted bigint, updated bigint, kept bigint, total bigint")
 
 
 def backfill(spark: SparkSession, prepared: DataFrame, root: str,
-             sync_time: datetime.datetime) -> None:
+             sync_time: datetime.datetime, current: dict | None = None) -> None:
     """Load every stored day in day order on top of the current tables, in one pass.
 
     Loading days one after another leaves each key with the winner of the
@@ -185,9 +196,8 @@ def backfill(spark: SparkSession, prepared: DataFrame, root: str,
     """
     session.ship_package(spark)
     for table in ("buildings", "parcels"):
-        serving_store.create_if_missing(spark, root, table)
-        current = serving_store.read(spark, root, table)
-        serving_store.commit(spark, upsert(current, prepared, table, sync_time, by_day=True), root, table)
+        current_table = _current(spark, root, table, current)
+        serving_store.commit(spark, upsert(current_table, prepared, table, sync_time, by_day=True), root, table)
 
 
 def _seeded_store(spark: SparkSession, tables_dir: str) -> str:
@@ -202,43 +212,51 @@ def _seeded_store(spark: SparkSession, tables_dir: str) -> str:
 
 
 def upsert_table(spark: SparkSession, prepared: DataFrame, root: str, table: str, day: str,
-                 sync_time: datetime.datetime | None = None) -> DataFrame:
+                 sync_time: datetime.datetime | None = None, current: DataFrame | None = None) -> DataFrame:
     """Load one day into one serving table: write the new version, then make it current."""
     session.ship_package(spark)
-    serving_store.create_if_missing(spark, root, table)
-    current = serving_store.read(spark, root, table)
+    current_table = _current(spark, root, table, None if current is None else {table: current})
     day_rows = prepared.where(F.col("day") == F.lit(day))
-    serving_store.commit(spark, upsert(current, day_rows, table, sync_time or default_sync_time(day)),
+    serving_store.commit(spark, upsert(current_table, day_rows, table, sync_time or default_sync_time(day)),
                          root, table)
     return serving_store.read(spark, root, table)
 
 
+def _registries(spark: SparkSession, tables_dir: str) -> dict:
+    """The stored serving tables, as the state to load on top of."""
+    return {"buildings": read_table(spark, tables_dir, "building_registry"),
+            "parcels": read_table(spark, tables_dir, "parcel_registry")}
+
+
 def run_upsert_buildings(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY,
                          sync_time: datetime.datetime | None = None) -> DataFrame:
-    root = _seeded_store(spark, tables_dir)
-    return upsert_table(spark, read_prepared(spark, tables_dir, day), root, "buildings", day, sync_time)
+    root = session.work_dir(spark, "serving")
+    return upsert_table(spark, read_prepared(spark, tables_dir, day), root, "buildings", day, sync_time,
+                        current=read_table(spark, tables_dir, "building_registry"))
 
 
 def run_upsert_parcels(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY,
                        sync_time: datetime.datetime | None = None) -> DataFrame:
-    root = _seeded_store(spark, tables_dir)
-    return upsert_table(spark, read_prepared(spark, tables_dir, day), root, "parcels", day, sync_time)
+    root = session.work_dir(spark, "serving")
+    return upsert_table(spark, read_prepared(spark, tables_dir, day), root, "parcels", day, sync_time,
+                        current=read_table(spark, tables_dir, "parcel_registry"))
 
 
 def run_load_snapshot(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY,
                       sync_time: datetime.datetime | None = None) -> DataFrame:
-    root = _seeded_store(spark, tables_dir)
-    return load_day(spark, read_prepared(spark, tables_dir), root, day, sync_time)
+    root = session.work_dir(spark, "serving")
+    return load_day(spark, read_prepared(spark, tables_dir), root, day, sync_time,
+                    current=_registries(spark, tables_dir))
 
 
 def run_backfill_serving_tables(spark: SparkSession, tables_dir: str,
                                 sync_time: datetime.datetime | None = None) -> DataFrame:
-    root = _seeded_store(spark, tables_dir)
+    root = session.work_dir(spark, "serving")
     prepared = read_prepared(spark, tables_dir)
     if sync_time is None:
         last_day = prepared.agg(F.max("day")).collect()[0][0] or DEFAULT_DAY
         sync_time = default_sync_time(last_day)
-    backfill(spark, prepared, root, sync_time)
+    backfill(spark, prepared, root, sync_time, current=_registries(spark, tables_dir))
     return serving_store.read(spark, root, "buildings")
 
 
