@@ -167,11 +167,14 @@ def _current(spark: SparkSession, root: str, table: str, given: dict | None) ->
 
 
 def load_day(spark: SparkSession, prepared: DataFrame, root: str, day: str,
-             sync_time: datetime.datetime | None = None, current: dict | None = None) -> DataFrame:
+             sync_time: datetime.datetime | None = None, current: dict | None = None,
+             database: str | None = None) -> DataFrame:
     """Load one prepared day into both serving tables under ``root``; report counts.
 
     ``current`` may supply the tables to load on top of (for example tables
     kept elsewhere); the results become the next versions under ``root``.
+    With ``database``, the catalog tables ``<database>.buildings`` and
+    ``<database>.parcels`` are pointed at the new versions.
     """
     session.ship_package(spark)
     sync_time = sync_time or default_sync_time(day)
@@ -181,6 +184,8 @@ def load_day(spark: SparkSession, prepared: DataFrame, root: str, day: str,
         current_table = _current(spark, root, table, current)
         counts = load_counts(current_table, day_rows, table).collect()
         serving_store.commit(spark, upsert(current_table, day_rows, table, sync_time), root, table)
+        if database:
+            serving_store.register(spark, root, table, database)
         reports.extend(counts)
     return spark.createDataFrame(
         reports, "serving_table string, inserted bigint, updated bigint, kept bigint, total bigint")

@@ -86,3 +86,16 @@ def test_catalog_tables_follow_each_commit(spark, data_dir, scratch_dir):
     S.upsert_table(spark, read_prepared(spark, tables), root, "buildings", "20240801")
     serving_store.register(spark, root, "buildings", "serving_test")
     assert spark.table("serving_test.buildings").count() == serving_store.read(spark, root, "buildings").count()
+
+
+def test_load_day_points_catalog_tables_at_the_new_versions(spark, data_dir, scratch_dir):
+    from landgrid.operators import serving_store
+    from landgrid.sources.tables import read_prepared
+
+    tables = os.path.join(data_dir, "sf0.001")
+    root = os.path.join(scratch_dir, "serving")
+    report = S.load_day(spark, read_prepared(spark, tables), root, "20240801", database="serving_load_test")
+    totals = {r.serving_table: r.total for r in report.collect()}
+    for table in ("buildings", "parcels"):
+        assert spark.table(f"serving_load_test.{table}").count() == totals[table]
+        assert serving_store.read(spark, root, table).count() == totals[table]
