@@ -82,3 +82,34 @@ def run_stream_ingest_archives(spark: SparkSession, tables_dir: str) -> DataFram
         root, f"{root}/_checkpoint")
     query.awaitTermination()
     return extracted_members(spark, root)
+
+
+def start_archive_file_stream(spark: SparkSession, archive_dir: str, raw_root: str, day: str,
+                              checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
+    """Ingest ZIP files as they land in ``archive_dir``: list, select and extract each batch.
+
+    Extraction writes each member under a temporary name and moves it into
+    place, so a batch replayed after a restart rewrites the same files and
+    adds nothing.  Rejected archives and members are kept with the state
+    under ``raw_root/_ingest``.
+    """
+    stream = (
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length bigint, content binary")
+        .option("pathGlobFilter", "*.zip").load(archive_dir)
+        .select(F.col("path").alias("archive_uri"),
+                F.col("modificationTime").cast("timestamp_ntz").alias("fetched_at"), "content")
+    )
+    state_root = f"{raw_root.rstrip('/')}/_ingest"
+
+    def ingest_batch(batch: DataFrame, batch_id: int) -> None:
+        listing = archives.list_zip_members(batch)
+        selection = archives.ingest_selection(listing)
+        archives.extract_members(batch, selection, raw_root, day).collect()
+        rejects = _read_or_empty(spark, state_root, "rejects", REJECT_SCHEMA)
+        serving_store.commit(spark, rejects.unionByName(archives.member_rejects(listing)).distinct(),
+                             state_root, "rejects")
+
+    writer = stream.writeStream.foreachBatch(ingest_batch).option("checkpointLocation", checkpoint_dir)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()

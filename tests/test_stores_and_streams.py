@@ -163,3 +163,29 @@ def test_stream_upserts_resume_after_a_stop(spark, data_dir, scratch_dir):
     for day in days:
         expected = serving.upsert(expected, prepared.where(F.col("day") == day), "parcels", sync)
     assert _rows(serving_store.read(spark, root, "parcels")) == _rows(expected)
+
+
+def test_archive_file_stream_extracts_new_archives_after_a_restart(spark, scratch_dir):
+    from landgrid import session
+    from landgrid.operators import serving_store
+
+    session.ship_package(spark)
+    # Archive contents are made up for the test.
+    incoming = os.path.join(scratch_dir, "incoming")
+    os.makedirs(incoming)
+    raw = os.path.join(scratch_dir, "raw")
+    checkpoint = os.path.join(scratch_dir, "checkpoint")
+    with open(os.path.join(incoming, "north.zip"), "wb") as fh:
+        fh.write(_zip({"n/GebaeudeBauwerk.shp": b"a", "n/GebaeudeBauwerk.dbf": b"b", "n/Liesmich.txt": b"c"}))
+    stream_ingest.start_archive_file_stream(spark, incoming, raw, "20240801", checkpoint).awaitTermination()
+    with open(os.path.join(incoming, "south.zip"), "wb") as fh:
+        fh.write(_zip({"s/Flurstueck.shp": b"d", "../escape/Flurstueck.dbf": b"e"}))
+    with open(os.path.join(incoming, "broken.zip"), "wb") as fh:
+        fh.write(b"PK\x03\x04 not a zip")
+    stream_ingest.start_archive_file_stream(spark, incoming, raw, "20240801", checkpoint).awaitTermination()
+    day = os.path.join(raw, "day=20240801")
+    assert sorted(os.listdir(os.path.join(day, "north.zip", "n"))) == ["GebaeudeBauwerk.dbf", "GebaeudeBauwerk.shp"]
+    assert os.listdir(os.path.join(day, "south.zip", "s")) == ["Flurstueck.shp"]
+    rejects = {(r.level, r.reason) for r in serving_store.read(
+        spark, os.path.join(raw, "_ingest"), "rejects", stream_ingest.REJECT_SCHEMA).collect()}
+    assert rejects == {("archive", "fetch_failed"), ("member", "path_escapes")}
