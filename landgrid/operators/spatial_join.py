@@ -175,9 +175,14 @@ def within_join_narrow(
     matching ids are joined back to the full rows; repeated rows share an id
     and so keep their multiplicity.
     """
+    from landgrid import session
+
     b = buildings.withColumn("_bid", _row_id(buildings))
     p = parcels.withColumn("_pid", _row_id(parcels))
-    cells = parcel_cells(p.select(key, "_pid", parcel_shape), parcel_shape).drop(parcel_shape)
+    # The cells are small rows; keeping them in the checkpoint folder lets the
+    # level list and the join read them instead of re-running the parcel side.
+    session.checkpoint_root(buildings.sparkSession)
+    cells = parcel_cells(p.select(key, "_pid", parcel_shape), parcel_shape).drop(parcel_shape).checkpoint(eager=True)
     probes = building_probes(b.select(key, "_bid", building_shape), grid_levels(cells), building_shape).drop(
         building_shape)
     in_box = (
