@@ -67,3 +67,18 @@ def test_multipolygon_conversion_keeps_coordinates_and_rejects_others(spark):
         "point": "not_polygonal", "cut": "unreadable"}
     _, parts = kernels.decode_wkb(got["poly"])
     assert np.array_equal(parts[0][0], ring)
+
+
+def test_shape_wkb_shape_round_trip(spark, data_dir):
+    from landgrid.functions.geometry import shape_to_wkb, wkb_to_shape
+
+    session.ship_package(spark)
+    layer = spark.read.parquet(os.path.join(data_dir, "odd", "building_layer.parquet"))
+    back = layer.select("shape", wkb_to_shape(shape_to_wkb(F.col("shape"))).alias("again"))
+    rows = back.collect()
+    for r in rows:
+        if r.shape:
+            assert r.again == r.shape
+        else:
+            assert r.again is None
+    assert sum(1 for r in rows if r.shape) > 1000
