@@ -189,3 +189,33 @@ def test_archive_file_stream_extracts_new_archives_after_a_restart(spark, scratc
     rejects = {(r.level, r.reason) for r in serving_store.read(
         spark, os.path.join(raw, "_ingest"), "rejects", stream_ingest.REJECT_SCHEMA).collect()}
     assert rejects == {("archive", "fetch_failed"), ("member", "path_escapes")}
+
+
+def test_stream_prepare_writes_each_source_once_across_restarts(spark, data_dir, scratch_dir):
+    from landgrid import session
+
+    session.ship_package(spark)
+    tables = os.path.join(data_dir, "sf0.001")
+    buildings = read_table(spark, tables, "building_layer")
+    parcels = read_table(spark, tables, "parcel_layer")
+    sources = sorted(r.source_id for r in buildings.select("source_id").distinct().collect())
+    arrivals = os.path.join(scratch_dir, "arrivals")
+    store = os.path.join(scratch_dir, "prepared")
+    checkpoint = os.path.join(scratch_dir, "checkpoint")
+
+    def arrive(i, source):
+        buildings.where(F.col("source_id") == source).coalesce(1).write.parquet(os.path.join(arrivals, f"s{i}"))
+
+    def run_stream():
+        stream = spark.readStream.schema(buildings.schema).option("maxFilesPerTrigger", 1).parquet(
+            os.path.join(arrivals, "*"))
+        stream_prepare.start_prepare_stream(stream, parcels, store, checkpoint).awaitTermination()
+
+    arrive(0, sources[0])
+    run_stream()
+    for i, source in enumerate(sources[1:], start=1):
+        arrive(i, source)
+    run_stream()
+    run_stream()  # nothing new: a restart adds nothing
+    got = stream_prepare.read_stream_store(spark, store, "20240801")
+    assert _rows(got) == _rows(prepare.prepare_rows(buildings, parcels))
