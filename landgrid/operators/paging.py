@@ -8,6 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_ROW_INDEX = 2**31 - 1
+# Pages ending beyond this many rows are cut from a numbered global sort
+# instead of a per-task top-N, which would hold offset + limit rows per task.
+DEEP_PAGE_ROWS = 100_000
 
 
 def validate_page(num_results: int, page: int) -> int:
@@ -30,8 +33,19 @@ def paginate(df: DataFrame, order: Sequence[Column], num_results: int, page: int
 
     Planned as a top-N (``TakeOrderedAndProject`` with an offset): each task
     keeps only its best ``offset + limit`` rows, so no full sort is shuffled.
+    Deep pages (past ``DEEP_PAGE_ROWS``) use a range-partitioned sort with row
+    positions instead, so no task holds more than its own partition.
     """
     offset = validate_page(num_results, page)
+    if offset + num_results > DEEP_PAGE_ROWS:
+        from landgrid import session
+
+        session.checkpoint_root(df.sparkSession)
+        numbered = number_rows(df.orderBy(*order).checkpoint(eager=True))
+        return (
+            numbered.where(F.col("row_position").between(offset, offset + num_results - 1))
+            .orderBy("row_position").drop("row_position")
+        )
     ordered = df.orderBy(*order)
     if offset:
         ordered = ordered.offset(offset)

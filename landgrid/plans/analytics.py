@@ -70,14 +70,15 @@ def list_cadastral(prepared: DataFrame, num_results: int = 100, page: int = 0,
 
     Only rows that can reach the page are formatted as WKT: each distinct
     (district, building, parcel) key gives at least one listing row, so the
-    page lies within the first ``offset + limit`` keys.  Those keys (a set
-    bounded by the page parameters) are broadcast to select the candidate
-    rows, which are formatted, de-duplicated and ordered.
+    page lies within the first ``offset + limit`` keys.  Those keys select
+    the candidate rows (a semi-join that Spark broadcasts when the key set is
+    small and shuffles otherwise), which are formatted, de-duplicated and
+    ordered.
     """
     offset = validate_page(num_results, page)
     rows = _rows(prepared, day).select(*PREPARED_COLUMNS).distinct()
-    keys = rows.select(*PAGE_KEY).distinct().orderBy(*ascending(PAGE_KEY)).limit(offset + num_results)
-    candidates = rows.join(F.broadcast(keys), rows[PAGE_KEY[0]].eqNullSafe(keys[PAGE_KEY[0]])
+    keys = paginate(rows.select(*PAGE_KEY).distinct(), ascending(PAGE_KEY), offset + num_results, 0)
+    candidates = rows.join(keys, rows[PAGE_KEY[0]].eqNullSafe(keys[PAGE_KEY[0]])
                            & rows[PAGE_KEY[1]].eqNullSafe(keys[PAGE_KEY[1]])
                            & rows[PAGE_KEY[2]].eqNullSafe(keys[PAGE_KEY[2]]), "left_semi")
     listing = candidates.withColumn("geometry", wkb_to_wkt(F.col("geometry"))).select(*LISTING_COLUMNS).distinct()

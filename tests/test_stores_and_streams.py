@@ -219,3 +219,19 @@ def test_stream_prepare_writes_each_source_once_across_restarts(spark, data_dir,
     run_stream()  # nothing new: a restart adds nothing
     got = stream_prepare.read_stream_store(spark, store, "20240801")
     assert _rows(got) == _rows(prepare.prepare_rows(buildings, parcels))
+
+
+def test_deep_pages_match_the_exported_positions(spark, data_dir, scratch_dir):
+    from landgrid.operators import paging
+
+    tables = os.path.join(data_dir, "sf0.01")
+    exported = analytics.run_export_cadastral_listing(spark, tables, os.path.join(scratch_dir, "listing"))
+    old = paging.DEEP_PAGE_ROWS
+    paging.DEEP_PAGE_ROWS = 50
+    try:
+        page = analytics.run_list_cadastral(spark, tables, num_results=100, page=7)
+        rows = [tuple(r) for r in page.collect()]
+    finally:
+        paging.DEEP_PAGE_ROWS = old
+    expected = exported.where(F.col("row_position").between(700, 799)).orderBy("row_position").drop("row_position")
+    assert rows == [tuple(r) for r in expected.collect()] and len(rows) == 100
