@@ -9,6 +9,8 @@ the prepared table leaves out.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,9 +65,14 @@ def matched_pairs(buildings: DataFrame, parcels: DataFrame, reproject: bool = Tr
     return within_join(b, p)
 
 
-def prepared_rows_from_pairs(pairs: DataFrame, day: str, keep_source: bool = False) -> DataFrame:
-    """Map matched pairs to the prepared columns; rows without a district are left out."""
-    rows = pairs.where(F.col("p_GEMARKUNG").isNotNull() & (F.col("p_GEMARKUNG") != ""))
+def prepared_rows_from_pairs(pairs: DataFrame, day: str, keep_source: bool = False,
+                             keep_without_district: bool = False) -> DataFrame:
+    """Map matched pairs to the prepared columns; rows without a district are left out.
+
+    With ``keep_without_district`` they are kept (for a writer that sets them aside).
+    """
+    rows = pairs if keep_without_district else pairs.where(
+        F.col("p_GEMARKUNG").isNotNull() & (F.col("p_GEMARKUNG") != ""))
     source = [F.col("source_id")] if keep_source else []
     return rows.select(
         *source,
@@ -97,11 +104,20 @@ def prepare_snapshot(spark: SparkSession, buildings: DataFrame, parcels: DataFra
     """Prepare one day and swap it into the store; returns the stored day read back.
 
     The day is written beside the store and swapped in whole, so readers
-    never see a half-written day and districts that vanished are gone.
+    never see a half-written day and districts that vanished are gone.  In
+    the same pass, matches without a district are set aside under
+    ``_reports/day=D/dropped_null_district``, and skipped layers (no CRS, or
+    a source missing one layer) are written with their reason to
+    ``_reports/day=D/rejects``.
     """
+    from landgrid.plans.layers import layer_rejects
+
     session.ship_package(spark)
-    rows = prepare_rows(buildings, parcels, day)
+    rows = prepared_rows_from_pairs(matched_pairs(buildings, parcels), day, keep_without_district=True)
     snapshots.replace_day(spark, rows.drop("day"), store_root, day)
+    staged = f"{store_root.rstrip('/')}/_staging/rejects-{day}-{uuid.uuid4().hex[:12]}"
+    layer_rejects(buildings, parcels).coalesce(1).write.parquet(staged)
+    snapshots.swap_in(spark, staged, f"{snapshots.reports_path(store_root, day)}/rejects", store_root)
     return snapshots.read_store(spark, store_root, day)
 
 

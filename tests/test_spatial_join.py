@@ -81,7 +81,7 @@ def test_reprojected_matches_brute_force(spark, data_dir):
     """Prepare's matching (after reprojection, CRS rules) equals a brute-force JTS join."""
     from landgrid.functions.geometry import reproject_to_wgs84
 
-    folder = os.path.join(data_dir, "odd")
+    folder = os.path.join(data_dir, "sf0.001")
     session.ship_package(spark)
     bl = spark.read.parquet(f"{folder}/building_layer.parquet")
     pl = spark.read.parquet(f"{folder}/parcel_layer.parquet")
@@ -91,7 +91,7 @@ def test_reprojected_matches_brute_force(spark, data_dir):
         if r.source_id in ok]
     expected = _brute_force(spark, proj(bl), proj(pl))
     got = {(r.source_id, r.b_OID, r.p_OID) for r in P.matched_pairs(bl, pl).select("source_id", "b_OID", "p_OID").collect()}
-    assert got == expected
+    assert got == expected and len(got) > 100
 
 
 def test_unmatched_reasons(spark, data_dir):

@@ -235,3 +235,20 @@ def test_deep_pages_match_the_exported_positions(spark, data_dir, scratch_dir):
         paging.DEEP_PAGE_ROWS = old
     expected = exported.where(F.col("row_position").between(700, 799)).orderBy("row_position").drop("row_position")
     assert rows == [tuple(r) for r in expected.collect()] and len(rows) == 100
+
+
+def test_prepare_sets_aside_rows_without_district_and_reports_rejects(spark, data_dir, scratch_dir):
+    tables = os.path.join(data_dir, "sf0.01")
+    store = os.path.join(scratch_dir, "prepared")
+    stored = prepare.run_prepare_snapshot(spark, tables, store_root=store)
+    b, p = read_table(spark, tables, "building_layer"), read_table(spark, tables, "parcel_layer")
+    assert _rows(stored) == _rows(prepare.prepare_rows(b, p))
+    dropped = snapshots.read_dropped(spark, store, "20240801")
+    expected = prepare.dropped_null_district_rows(b, p)
+    got = sorted((r.building_identifier, r.parcel_identifier) for r in dropped.collect())
+    assert got == sorted((r.building_identifier, r.parcel_identifier) for r in expected.collect())
+    assert len(got) > 10
+    rejects = spark.read.parquet(os.path.join(snapshots.reports_path(store, "20240801"), "rejects"))
+    assert {(r.subject, r.layer, r.reason) for r in rejects.collect()} >= {
+        (r.source_id, "Flurstueck", "missing_crs")
+        for r in p.where("srid IS NULL").select("source_id").distinct().collect()}
