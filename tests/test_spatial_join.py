@@ -94,8 +94,9 @@ def test_reprojected_matches_brute_force(spark, data_dir):
     assert got == expected and len(got) > 100
 
 
-def test_unmatched_reasons(spark, data_dir):
-    folder = os.path.join(data_dir, "odd")
+@pytest.mark.parametrize("folder_name", ["odd", "sf0.001"])
+def test_unmatched_reasons(spark, data_dir, folder_name):
+    folder = os.path.join(data_dir, folder_name)
     b = spark.read.parquet(f"{folder}/building_layer.parquet")
     p = spark.read.parquet(f"{folder}/parcel_layer.parquet")
     # A source that exists only in the building layer: its buildings lie in no parcel.
@@ -110,6 +111,8 @@ def test_unmatched_reasons(spark, data_dir):
             assert source in missing
         if reason == "no_parcel":
             assert source not in missing
+    if folder_name == "sf0.001":
+        assert "no_parcel" in set(got.values()) and "no_crs" in set(got.values())
 
 
 def test_narrow_and_wide_joins_agree(spark, data_dir):
