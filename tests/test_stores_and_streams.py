@@ -252,3 +252,48 @@ def test_prepare_sets_aside_rows_without_district_and_reports_rejects(spark, dat
     assert {(r.subject, r.layer, r.reason) for r in rejects.collect()} >= {
         (r.source_id, "Flurstueck", "missing_crs")
         for r in p.where("srid IS NULL").select("source_id").distinct().collect()}
+
+
+def test_shapefile_scan_skips_bad_layers_and_records(spark, scratch_dir):
+    import struct as st
+
+    from landgrid.sources import shapefile
+
+    # Layer files are made up for the test: one good polygon layer with a
+    # corrupt second record, and a point layer that the scan must skip.
+    folder = os.path.join(scratch_dir, "raw", "a.zip", "d")
+    os.makedirs(folder)
+
+    def header(length_words, shape_type):
+        return st.pack(">i5ii", 9994, 0, 0, 0, 0, 0, length_words) + st.pack("<ii4d4d", 1000, shape_type, *([0.0] * 8))
+
+    ring = [(0.0, 0.0), (0.0, 1.0), (1.0, 1.0), (0.0, 0.0)]
+    good = st.pack("<i4dii", 5, 0, 0, 1, 1, 1, len(ring)) + st.pack("<i", 0) + b"".join(st.pack("<dd", *p) for p in ring)
+    bad = st.pack("<i", 7)  # shape type 7 is not a polygon
+    records = [good, bad]
+    body, index, pos = b"", b"", 50
+    for i, c in enumerate(records, start=1):
+        body += st.pack(">ii", i, len(c) // 2) + c
+        index += st.pack(">ii", pos, len(c) // 2)
+        pos += 4 + len(c) // 2
+    with open(os.path.join(folder, "Flurstueck.shp"), "wb") as fh:
+        fh.write(header(50 + len(body) // 2, 5) + body)
+    with open(os.path.join(folder, "Flurstueck.shx"), "wb") as fh:
+        fh.write(header(50 + len(index) // 2, 5) + index)
+    dbf = st.pack("<B3BIHH20x", 3, 124, 1, 1, 2, 32 + 32 + 1, 1 + 4)
+    dbf += b"OID".ljust(11, b"\x00") + b"C" + b"\x00" * 4 + bytes([4, 0]) + b"\x00" * 14 + b"\x0d"
+    dbf += b" p001" + b" p002" + b"\x1a"
+    with open(os.path.join(folder, "Flurstueck.dbf"), "wb") as fh:
+        fh.write(dbf)
+    with open(os.path.join(folder, "Points.shp"), "wb") as fh:
+        fh.write(header(50, 1))
+    with open(os.path.join(folder, "Points.shx"), "wb") as fh:
+        fh.write(header(50, 1))
+    with open(os.path.join(folder, "Points.dbf"), "wb") as fh:
+        fh.write(dbf)
+    root = os.path.join(scratch_dir, "raw")
+    rows = {r.OID: r for r in shapefile.read_layer(spark, root).collect()}
+    assert rows["p001"].shape is not None and rows["p001"].scan_error is None
+    assert rows["p002"].shape is None and rows["p002"].scan_error.startswith("unreadable_shape")
+    assert len(rows) == 2
+    assert [reason for _, reason in shapefile.layer_problems(root)] == ["not_a_polygon_layer"]
