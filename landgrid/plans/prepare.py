@@ -259,11 +259,12 @@ def prepare_from_raw(spark: SparkSession, raw_day_dir: str, store_root: str,
     """Raw zone to one stored prepared day: pair layers, scan shapefiles, prepare, swap in.
 
     Each source folder under ``raw_day_dir`` (``<archive>/<inner path>``) is
-    one ``source_id``; folders with only one layer give no rows.
+    one ``source_id``; folders with only one layer give no rows.  Layer files
+    the scan skips are listed in ``_reports/day=D/scan_problems``.
     """
     from landgrid.schemas import BUILDING_LAYER, PARCEL_LAYER
     from landgrid.sources import archives
-    from landgrid.sources.shapefile import read_layer
+    from landgrid.sources.shapefile import layer_problems, read_layer
 
     session.ship_package(spark)
     pairs = archives.pair_layers_in_raw_zone(spark, raw_day_dir).select("source_id")
@@ -271,4 +272,12 @@ def prepare_from_raw(spark: SparkSession, raw_day_dir: str, store_root: str,
         pairs, "source_id", "left_semi")
     parcels = read_layer(spark, raw_day_dir, PARCEL_LAYER, records_per_partition).join(
         pairs, "source_id", "left_semi")
-    return prepare_snapshot(spark, buildings, parcels, store_root, day)
+    stored = prepare_snapshot(spark, buildings, parcels, store_root, day)
+    # One row per skipped file: a short list of paths, built on the driver.
+    problems = spark.createDataFrame(
+        layer_problems(raw_day_dir, BUILDING_LAYER) + layer_problems(raw_day_dir, PARCEL_LAYER),
+        "layer_path string, reason string")
+    staged = f"{store_root.rstrip('/')}/_staging/scan-{day}-{uuid.uuid4().hex[:12]}"
+    problems.coalesce(1).write.parquet(staged)
+    snapshots.swap_in(spark, staged, f"{snapshots.reports_path(store_root, day)}/scan_problems", store_root)
+    return stored
