@@ -128,3 +128,27 @@ def test_narrow_and_wide_joins_agree(spark, data_dir):
     wide = normalise([tuple(r) for r in within_join_wide(b, p).select(*cols).collect()])
     narrow = normalise([tuple(r) for r in within_join_narrow(b, p).select(*cols).collect()])
     assert wide == narrow and len(wide) > 1000
+
+
+def test_parcel_and_multi_parcel_reports_match_brute_force(spark, data_dir):
+    from collections import Counter
+
+    from landgrid.functions.geometry import reproject_to_wgs84
+
+    folder = os.path.join(data_dir, "sf0.001")
+    session.ship_package(spark)
+    bl = spark.read.parquet(f"{folder}/building_layer.parquet")
+    pl = spark.read.parquet(f"{folder}/parcel_layer.parquet")
+    ok = {r.source_id for r in P.sources_with_crs(bl, pl).collect()}
+    proj = lambda df: [r.asDict(recursive=True) for r in df.select(
+        "source_id", "OID", reproject_to_wgs84(F.col("shape"), F.col("srid")).alias("shape")).collect()
+        if r.source_id in ok]
+    matches = _brute_force(spark, proj(bl), proj(pl))
+    per_building = Counter((s, b) for s, b, _ in {(s, b, p) for s, b, p in matches})
+    expected_multi = {(s, b, n) for (s, b), n in per_building.items() if n >= 2}
+    got_multi = {(r.source_id, r.OID, r.parcels) for r in P.multi_parcel_buildings(bl, pl).collect()}
+    assert got_multi == expected_multi and expected_multi
+    all_parcels = {(r.source_id, r.OID) for r in pl.select("source_id", "OID").collect()}
+    expected_empty = all_parcels - {(s, p) for s, _, p in matches}
+    got_empty = {(r.source_id, r.OID) for r in P.parcels_without_buildings(bl, pl).collect()}
+    assert got_empty == expected_empty and expected_empty
