@@ -22,3 +22,22 @@ CASES = [
 def test_matches_expected_sql(spark, data_dir, folder, name, job, sql):
     tables = os.path.join(data_dir, folder)
     assert_same_rows(job(spark, tables), tables, sql)
+
+
+def test_rejects_keep_the_raw_values(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from landgrid import session
+
+    session.ship_package(spark)
+    buildings = spark.read.parquet(os.path.join(data_dir, "odd", "building_layer.parquet"))
+    conformed = L.conform_building_types(buildings)
+    rejects = L.conform_rejects(conformed).collect()
+    flagged = conformed.where("rejected").count()
+    assert len(rejects) == flagged > 0
+    assert all(r.raw_value is not None and r.raw_value.strip() != "" for r in rejects)
+    rows, crs_rejects = L.reproject_building_layer(buildings)
+    assert rows.count() + crs_rejects.count() == buildings.count()
+    reasons = {r.reason for r in crs_rejects.collect()}
+    assert reasons <= {"missing_crs", "unsupported_crs"} and "missing_crs" in reasons
+    assert crs_rejects.where(F.col("reason") == "missing_crs").count() == buildings.where("srid IS NULL").count()
