@@ -24,6 +24,11 @@ repeated records that pile into one cell are split by adaptive skew-join
 handling, which is why the join keeps Spark's own shuffle.  Callers with a
 small input should spread it first (``session.spread``) so the per-row work
 runs in parallel.
+
+Two plans share these rules: ``within_join_wide`` carries whole rows through
+the grid, and ``within_join_narrow`` carries only ids and boxes and fetches
+shapes and rows afterwards, for inputs large enough that the probe shuffle
+dominates.  ``within_join`` picks one from Spark's size estimate.
 """
 
 from __future__ import annotations
@@ -36,10 +41,10 @@ from landgrid.functions.geometry import is_empty_shape, shape_bbox, shape_within
 # Cells are powers of LEVEL_BASE coordinate units; the level range bounds
 # the list of levels a building probes (4**-20 to 4**20 spans any CRS unit).
 LEVEL_BASE = 4.0
-# Columns this operator adds while joining; they are dropped from its result.
-HELPER_COLUMNS = ["_bbox", "_bextent", "_pbox", "_pextent", "_level", "_cx", "_cy"]
 MIN_LEVEL = -20
 MAX_LEVEL = 20
+# Columns this operator adds while joining; they are dropped from its result.
+HELPER_COLUMNS = ["_bbox", "_bextent", "_pbox", "_pextent", "_level", "_cx", "_cy"]
 
 
 def _with_box(df: DataFrame, shape: str, prefix: str) -> DataFrame:
