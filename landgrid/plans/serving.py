@@ -205,6 +205,62 @@ def backfill(spark: SparkSession, prepared: DataFrame, root: str,
         serving_store.commit(spark, upsert(current_table, prepared, table, sync_time, by_day=True), root, table)
 
 
+def _progress_path(root: str) -> str:
+    return f"{root.rstrip('/')}/_backfill/loaded_through"
+
+
+def _read_progress(spark: SparkSession, root: str) -> str | None:
+    fs, Path = serving_store._fs(spark, root)
+    path = Path(_progress_path(root))
+    if not fs.exists(path):
+        return None
+    stream = fs.open(path)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").strip() or None
+    finally:
+        stream.close()
+
+
+def _write_progress(spark: SparkSession, root: str, day: str) -> None:
+    fs, Path = serving_store._fs(spark, root)
+    staged = Path(f"{_progress_path(root)}.{day}")
+    out = fs.create(staged, True)
+    try:
+        out.write(bytearray(day.encode("utf-8")))
+    finally:
+        out.close()
+    target = Path(_progress_path(root))
+    fs.delete(target, False)
+    fs.rename(staged, target)
+
+
+def backfill_by_day(spark: SparkSession, prepared: DataFrame, root: str,
+                    sync_time: datetime.datetime, current: dict | None = None) -> list[str]:
+    """Load the stored days one after another, resuming after a stop.
+
+    Each day is committed to both tables and then recorded in
+    ``_backfill/loaded_through``; a rerun starts from the first day after it.
+    Gives the same tables as ``backfill`` (one pass), at one commit per day;
+    returns the days loaded by this run.  The day list is one row per
+    stored day.
+    """
+    session.ship_package(spark)
+    done = _read_progress(spark, root)
+    days = sorted(r["day"] for r in prepared.select("day").distinct().collect())
+    loaded = []
+    for day in days:
+        if done is not None and day <= done:
+            continue
+        day_rows = prepared.where(F.col("day") == F.lit(day))
+        for table in ("buildings", "parcels"):
+            base = current if (current and not loaded and done is None) else None
+            current_table = _current(spark, root, table, base)
+            serving_store.commit(spark, upsert(current_table, day_rows, table, sync_time), root, table)
+        _write_progress(spark, root, day)
+        loaded.append(day)
+    return loaded
+
+
 def _seeded_store(spark: SparkSession, tables_dir: str) -> str:
     """A new serving store holding the stored registry tables as their first version."""
     session.ship_package(spark)

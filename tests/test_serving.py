@@ -99,3 +99,30 @@ def test_load_day_points_catalog_tables_at_the_new_versions(spark, data_dir, scr
     for table in ("buildings", "parcels"):
         assert spark.table(f"serving_load_test.{table}").count() == totals[table]
         assert serving_store.read(spark, root, table).count() == totals[table]
+
+
+def test_day_by_day_backfill_resumes_and_equals_one_pass(spark, data_dir, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from landgrid.operators import serving_store
+    from landgrid.sources.tables import read_prepared, read_table
+    from tests.oracle import normalise
+
+    tables = os.path.join(data_dir, "sf0.001")
+    prepared = read_prepared(spark, tables)
+    registries = {"buildings": read_table(spark, tables, "building_registry"),
+                  "parcels": read_table(spark, tables, "parcel_registry")}
+    sync = datetime.datetime(2024, 8, 1)
+    one_pass = os.path.join(scratch_dir, "one")
+    S.backfill(spark, prepared, one_pass, sync, current=registries)
+    by_day = os.path.join(scratch_dir, "by_day")
+    days = sorted(r.day for r in prepared.select("day").distinct().collect())
+    # A stop after the first two days: only those are visible to the first run.
+    first = S.backfill_by_day(spark, prepared.where(F.col("day").isin(days[:2])), by_day, sync, current=registries)
+    rest = S.backfill_by_day(spark, prepared, by_day, sync, current=registries)
+    assert first == days[:2] and rest == days[2:]
+    assert S.backfill_by_day(spark, prepared, by_day, sync, current=registries) == []
+    for table in ("buildings", "parcels"):
+        a = normalise([tuple(r) for r in serving_store.read(spark, one_pass, table).collect()])
+        b = normalise([tuple(r) for r in serving_store.read(spark, by_day, table).collect()])
+        assert a == b
