@@ -145,7 +145,13 @@ def within_join_wide(
     parcel_shape: str = "p_shape",
 ) -> DataFrame:
     """The grid join carrying whole rows: one shuffle per side, best for moderate inputs."""
-    cells = parcel_cells(parcels, parcel_shape)
+    from landgrid import session
+
+    # Below the narrow-join size the parcel cells are small: keeping them in
+    # the checkpoint folder lets the level list and the join read them
+    # instead of running the parcel side twice.
+    session.checkpoint_root(buildings.sparkSession)
+    cells = parcel_cells(parcels, parcel_shape).checkpoint(eager=True)
     probes = building_probes(buildings, grid_levels(cells), building_shape)
     # The join's own shuffle (not a fixed repartition) lets adaptive execution
     # split a cell crowded with repeated records across tasks; a broadcast
