@@ -114,6 +114,26 @@ def load_counts(current: DataFrame, prepared_day: DataFrame, table: str) -> Data
              (F.col("inserted") + F.col("updated") + F.col("kept")).alias("total"))
 
 
+def registry_drift(registry: DataFrame, prepared_day: DataFrame, table: str = "buildings") -> DataFrame:
+    """Keys whose serving row differs from what loading ``prepared_day`` would write.
+
+    One row per key of the day: ``missing`` when the table lacks it,
+    ``differs`` when any value column differs (nulls equal, sync time
+    ignored).  Keys that agree give no row.  One aggregation and one join.
+    """
+    names = [c for c in SERVING_SCHEMAS[table].names if c not in ("identifier", "fast_api_sync")]
+    expected = serving_rows(winners(prepared_day, table), table, datetime.datetime(1970, 1, 1)).select(
+        "identifier", *[F.col(c).alias(f"new_{c}") for c in names])
+    joined = expected.join(registry.select("identifier", *names).withColumn("_present", F.lit(True)),
+                           "identifier", "left")
+    same = None
+    for c in names:
+        cond = F.col(c).eqNullSafe(F.col(f"new_{c}"))
+        same = cond if same is None else same & cond
+    return joined.where(F.col("_present").isNull() | ~same).select(
+        "identifier", F.when(F.col("_present").isNull(), "missing").otherwise("differs").alias("drift"))
+
+
 def geometry_to_multipolygon(prepared_day: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Distinct (building, footprint) as multipolygon WKB, and the rejected ones."""
     pairs = prepared_day.select("building_identifier", "geometry").distinct()
@@ -329,6 +349,12 @@ def run_create_serving_tables(spark: SparkSession, tables_dir: str) -> DataFrame
     return describe_serving_tables(spark, names)
 
 
+def run_building_registry_drift(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
+    session.ship_package(spark)
+    return registry_drift(read_table(spark, tables_dir, "building_registry"),
+                          read_prepared(spark, tables_dir, day), "buildings")
+
+
 def run_geometry_to_multipolygon(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
     session.ship_package(spark)
     ok, _ = geometry_to_multipolygon(read_prepared(spark, tables_dir, day))
@@ -436,3 +462,26 @@ SELECT * FROM (VALUES
   ('parcels', 7, 'municipal', 'string'), ('parcels', 8, 'fast_api_sync', 'timestamp_ntz')
 ) AS t(serving_table, row_position, column_name, data_type)
 """
+
+BUILDING_REGISTRY_DRIFT_SQL = f"""
+WITH ranked AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY building_identifier ORDER BY
+    parcel_identifier DESC NULLS LAST, geometry DESC NULLS LAST, building_area DESC NULLS LAST,
+    num_floors DESC NULLS LAST, on_parcel DESC NULLS LAST, parcel_area DESC NULLS LAST,
+    location_text DESC NULLS LAST, cadastral_identifier DESC NULLS LAST, district DESC NULLS LAST,
+    municipal DESC NULLS LAST, building_date DESC NULLS LAST, type DESC NULLS LAST) AS rn
+  FROM prepared_rows WHERE day = '{DEFAULT_DAY}'
+), new_rows AS (
+  SELECT building_identifier AS identifier,
+         CASE WHEN substr(hex(geometry), 1, 10) = '0103000000'
+              THEN unhex('010600000001000000') || geometry ELSE geometry END AS geometry,
+         building_area AS area, num_floors, on_parcel, type, building_date
+  FROM ranked WHERE rn = 1
+)
+SELECT n.identifier, CASE WHEN r.identifier IS NULL THEN 'missing' ELSE 'differs' END AS drift
+FROM new_rows n LEFT JOIN building_registry r ON n.identifier = r.identifier
+WHERE r.identifier IS NULL
+   OR r.geometry IS DISTINCT FROM n.geometry OR r.area IS DISTINCT FROM n.area
+   OR r.num_floors IS DISTINCT FROM n.num_floors OR r.on_parcel IS DISTINCT FROM n.on_parcel
+   OR r.type IS DISTINCT FROM n.type OR r.building_date IS DISTINCT FROM n.building_date
+"""

@@ -14,6 +14,7 @@ CASES = [
     ("backfill_serving_tables", S.run_backfill_serving_tables, S.BACKFILL_BUILDINGS_SQL),
     ("geometry_to_wkt", S.run_geometry_to_wkt, S.GEOMETRY_TO_WKT_SQL),
     ("create_serving_tables", S.run_create_serving_tables, S.CREATE_SERVING_TABLES_SQL),
+    ("building_registry_drift", S.run_building_registry_drift, S.BUILDING_REGISTRY_DRIFT_SQL),
 ]
 
 
