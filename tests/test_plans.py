@@ -52,3 +52,22 @@ def test_reprojection_control_points(easting, northing, lon, lat):
     assert abs(got_lon[0] - lon) < 1e-8 and abs(got_lat[0] - lat) < 1e-8
     back_e, back_n = kernels.lonlat_to_utm(got_lon, got_lat, 9.0)
     assert abs(back_e[0] - easting) < 1e-6 and abs(back_n[0] - northing) < 1e-6
+
+
+def test_results_do_not_depend_on_partition_count(spark, data_dir):
+    from tests.oracle import normalise
+
+    tables = os.path.join(data_dir, "sf0.001")
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for parts in ("3", "17"):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            results.append((
+                [tuple(r) for r in analytics.run_list_cadastral(spark, tables).collect()],
+                normalise([tuple(r) for r in analytics.run_top_type_per_district(spark, tables).collect()]),
+                normalise([tuple(r) for r in prepare.run_spatial_join_within(spark, tables).collect()]),
+            ))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    assert results[0] == results[1]
