@@ -297,3 +297,24 @@ def test_shapefile_scan_skips_bad_layers_and_records(spark, scratch_dir):
     assert rows["p002"].shape is None and rows["p002"].scan_error.startswith("unreadable_shape")
     assert len(rows) == 2
     assert [reason for _, reason in shapefile.layer_problems(root)] == ["not_a_polygon_layer"]
+
+
+def test_fetch_archives_keeps_going_past_a_failed_download(spark, scratch_dir):
+    import pathlib
+
+    from landgrid import session
+
+    session.ship_package(spark)
+    # Archive contents are made up for the test.
+    good = os.path.join(scratch_dir, "good.zip")
+    with open(good, "wb") as fh:
+        fh.write(_zip({"x/Flurstueck.shp": b"a"}))
+    uris = spark.createDataFrame([(pathlib.Path(good).as_uri(),),
+                                  (pathlib.Path(scratch_dir, "missing.zip").as_uri(),)], "archive_uri string")
+    fetched = {r.archive_uri.rsplit("/", 1)[-1]: r for r in archives.fetch_archives(uris).collect()}
+    assert fetched["good.zip"].http_status == 200 and fetched["good.zip"].content
+    assert fetched["missing.zip"].http_status is None and fetched["missing.zip"].content is None
+    written, rejects = archives.ingest(spark, archives.fetch_archives(uris), os.path.join(scratch_dir, "raw"),
+                                       "20240801")
+    assert [r.member_path for r in written.collect()] == ["x/Flurstueck.shp"]
+    assert {(r.level, r.reason) for r in rejects.collect()} == {("archive", "fetch_failed")}
