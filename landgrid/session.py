@@ -38,17 +38,21 @@ def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder; set a private one only in local mode."""
+    """The session's checkpoint folder, set only where the context has none yet.
+
+    Spark adds a subfolder of its own each time the folder is set, so an
+    existing one is returned as it is.
+    """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+    if sc.getCheckpointDir():
+        return sc.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        if not sc.master.startswith("local"):
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
         root = tempfile.mkdtemp(prefix="landgrid-checkpoints-")
     sc.setCheckpointDir(root)
-    return root
+    return sc.getCheckpointDir()
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
