@@ -8,16 +8,16 @@ row therefore share a kept hash, wherever the passage stands.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.functions import arrow_udf
 
 from landgrid import session
-from landgrid.llm.storage import stored
 from landgrid.llm.text_arrays import _BYTE, hash_spans, mix, text_blocks, window_minima
 from landgrid.sources.tables import read_table
 
@@ -64,43 +64,36 @@ def _written(prints: np.ndarray) -> str:
     return prints.astype(">u8").tobytes().hex()
 
 
-COLUMNS = "doc_id long, n_chars long, edited string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
+COLUMNS = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
+           "near_edited double, near_next double")
+_TEXTS_AT_ONCE = 200
 
 
 def _compare(ids: list, texts: list[str], following: list[str]) -> pa.RecordBatch:
     edited = [t[: len(t) - len(t) // 2] + n[: len(t) // 2] for t, n in zip(texts, following)]
-    own, changed, after = (fingerprints(pa.array(x, pa.string())) for x in (texts, edited, following))
+    own, changed, after = (fingerprints(pa.array(x, pa.string())) for x in (texts, edited, following[-1:]))
     return pa.RecordBatch.from_arrays([
-        pa.array(ids, pa.int64()), pa.array(list(map(len, texts)), pa.int64()), pa.array(edited, pa.string()),
+        pa.array(ids, pa.int64()), pa.array(list(map(len, texts)), pa.int64()),
+        pa.array([hashlib.sha256(t.encode()).hexdigest() for t in edited]),
         pa.array(list(map(_written, own))), pa.array(list(map(_written, changed))),
-        pa.array(list(map(likeness, own, changed)), pa.float64()), pa.array(list(map(likeness, own, after)), pa.float64()),
+        pa.array(list(map(likeness, own, changed)), pa.float64()),
+        pa.array(list(map(likeness, own, own[1:] + after)), pa.float64()),
     ], [c.split()[0] for c in COLUMNS.split(", ")])
 
 
 def _along(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare each text with the next one of the partition; hand out the first and the last text to be matched later."""
-    last, step = None, 200
-    ends = lambda side, row, text: pa.RecordBatch.from_arrays(
-        [pa.array([x]) for x in (TaskContext.get().partitionId(), side)] + [pa.array([row], pa.int64()), pa.array([text], pa.string()), pa.array([None], kind)],
-        ["part", "side", "end_id", "end_text", "compared"])
-    kind = pa.struct([(n, {"long": pa.int64(), "string": pa.string(), "double": pa.float64()}[t]) for n, t in (c.split() for c in COLUMNS.split(", "))])
+    """Compare each text with the one after it, up to the guest that ends the partition."""
+    last: list[tuple] = []
     for batch in batches:
-        for at in range(0, len(batch), step):
-            piece = batch.slice(at, step)
-            rows = list(zip(piece.column("doc_id").to_pylist(), piece.column("text").to_pylist()))
-            if last is None:
-                yield ends(0, *rows[0])
-            else:
-                rows.insert(0, last)
-            last = rows[-1]
-            if len(rows) > 1:
-                found = _compare([r[0] for r in rows[:-1]], [r[1] for r in rows[:-1]], [r[1] for r in rows[1:]])
-                n = len(found)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64()), pa.nulls(n, pa.string()), pa.StructArray.from_arrays(found.columns, fields=list(kind))],
-                    ["part", "side", "end_id", "end_text", "compared"])
-    if last is not None:
-        yield ends(1, *last)
+        for at in range(0, len(batch), _TEXTS_AT_ONCE):
+            rows = last + list(zip(*(c.to_pylist() for c in batch.slice(at, _TEXTS_AT_ONCE).select(["doc_id", "text", "guest"]).columns)))
+            own = sum(not guest for _, _, guest in rows)
+            n = min(own, len(rows) - 1)
+            if n:
+                yield _compare([r[0] for r in rows[:n]], [r[1] for r in rows[:n]], [r[1] for r in rows[1: n + 1]])
+            if own < len(rows):
+                return
+            last = rows[-1:]
 
 
 def compare_with_next(documents: DataFrame) -> DataFrame:
@@ -108,31 +101,41 @@ def compare_with_next(documents: DataFrame) -> DataFrame:
 
     Documents stand in descending order of ``doc_id``, nulls last, and the
     first follows the last. The edited text ends with the beginning of the next
-    document in place of its own last half. Texts are sorted once over many
-    partitions; only the two outer texts of a partition are matched afterwards.
-    A null text is an empty one.
+    document in place of its own last half. A null text is an empty one.
+
+    Each partition takes a range of ids. The first document of the next range
+    is its guest, so every text meets its successor in one shuffle.
     """
     spark = documents.sparkSession
     session.ship_package(spark)
-    order = [F.col("doc_id").desc_nulls_last(), F.xxhash64("text")]
-    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    along = stored(
-        texts.repartitionByRange(*order).sortWithinPartitions(*order)
-        .mapInArrow(_along, f"part long, side long, end_id long, end_text string, compared struct<{COLUMNS.replace(' ', ':').replace(',:', ',')}>"), "fingerprints")
-    ends = along.where("part is not null").select("part", "side", "end_id", "end_text")
-    line = Window.orderBy("part", "side")
-    places = ends.select("part", "side").withColumn("next", F.lead("part").over(line)).withColumn("next", F.coalesce("next", F.min("part").over(Window.partitionBy())))
-    heads = ends.where("side = 0").select(F.col("part").alias("next"), F.col("end_text").alias("following"))
-    joints = ends.where("side = 1").join(places.where("side = 1").select("part", "next"), "part").join(heads, "next")
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    steps = [i / parts for i in range(1, parts)]
+    limits = documents.agg(F.percentile_approx("doc_id", steps, 20 * parts)).first()[0] if steps else None
+    limits = spark.sparkContext.broadcast(np.unique(np.array(limits or [], np.int64)))
+
+    def ranges(ids: pa.Array) -> np.ndarray:
+        known = ids.fill_null(0).to_numpy(zero_copy_only=False)
+        found = len(limits.value) - np.searchsorted(limits.value, known, side="left")
+        return np.where(ids.is_null().to_numpy(zero_copy_only=False), len(limits.value), found)
+
+    @arrow_udf("int")
+    def own_range(ids: pa.Array) -> pa.Array:
+        return pa.array(ranges(ids).astype(np.int32))
+
+    heads = documents.select(own_range("doc_id").alias("part"), "doc_id").groupBy("part").agg(F.max("doc_id").alias("head")).orderBy("part").collect()
+    visits = spark.sparkContext.broadcast({row.head: heads[i - 1].part for i, row in enumerate(heads)})
 
-    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield _compare(*(batch.column(c).to_pylist() for c in ("end_id", "end_text", "following")))
+    @arrow_udf("array<struct<part:int,guest:boolean>>")
+    def places(ids: pa.Array) -> pa.Array:
+        found = [[{"part": part, "guest": False}] + ([{"part": visits.value[i], "guest": True}] if i in visits.value else [])
+                 for i, part in zip(ids.to_pylist(), ranges(ids).tolist())]
+        return pa.array(found, pa.list_(pa.struct([("part", pa.int32()), ("guest", pa.bool_())])))
 
-    return along.where("part is null").select("compared.*").unionByName(joints.select("end_id", "end_text", "following").mapInArrow(match, COLUMNS))
+    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.explode(places("doc_id")).alias("place"))
+    texts = texts.select("doc_id", "text", "place.guest", "place.part").repartitionById(parts, F.col("part"))
+    return texts.sortWithinPartitions("guest", F.col("doc_id").desc_nulls_last(), F.xxhash64("text")).select("doc_id", "text", "guest").mapInArrow(_along, COLUMNS)
 
 
 def run_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprints of every document and of its edited text, with a digest of the latter."""
-    compared = compare_with_next(read_table(spark, tables_dir, "documents"))
-    return compared.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint", "near_edited", "near_next")
+    return compare_with_next(read_table(spark, tables_dir, "documents"))
