@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landgrid import session
-from landgrid.llm.byte_bpe import PIECES, WordIds
+from landgrid.llm.byte_bpe import PIECES
 from landgrid.llm.text_arrays import mix, text_blocks
 from landgrid.sources.tables import read_table
 
@@ -50,24 +50,25 @@ def permute(index: np.ndarray, size: int, key: int) -> np.ndarray:
     return slot.astype(np.int64)
 
 
-_LOADED: dict[str, WordIds] = {}
+_LOADED: dict[str, tiktoken.Encoding] = {}
 
 
-def _word_ids(ranks: bytes, name: str) -> WordIds:
+def _encoding(ranks: bytes, name: str) -> tiktoken.Encoding:
+    """The vocabulary of this worker, read once."""
     if name not in _LOADED:
         known = {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in ranks.splitlines() if line)}
-        _LOADED[name] = WordIds(tiktoken.Encoding(name, pat_str=PIECES.pattern, mergeable_ranks=known, special_tokens={}).encode_ordinary)
+        _LOADED[name] = tiktoken.Encoding(name, pat_str=PIECES.pattern, mergeable_ranks=known, special_tokens={})
     return _LOADED[name]
 
 
-def _sequences(batches: Iterator[pa.RecordBatch], words: WordIds, end_token: int, length: int) -> Iterator[tuple[int | None, int, np.ndarray]]:
+def _sequences(batches: Iterator[pa.RecordBatch], encoding: tiktoken.Encoding, end_token: int, length: int) -> Iterator[tuple[int | None, int, np.ndarray]]:
     """Packed sequences of a task in order: the document each begins in, its own tokens, and ``length`` ids, padded by end tokens."""
     tokens, owners, waiting = [], [], 0
     for batch in batches:
         ids = batch.column("doc_id").to_pylist()
         for block in text_blocks(batch.column("text")):
             for i, (a, b) in enumerate(zip(block.starts, block.ends)):
-                found = np.frombuffer(words.of_text(block.data[a:b].tobytes().decode()), np.int32) if b > a else np.zeros(0, np.int32)
+                found = encoding.encode_to_numpy(block.data[a:b].tobytes().decode(), disallowed_special=())
                 tokens.append(np.append(found, end_token).astype(np.uint16))
                 owners.append((waiting, ids[block.first + i]))
                 waiting += len(tokens[-1])
@@ -106,7 +107,7 @@ def write_training_order(documents: DataFrame, ranks: str, folder: str, key: int
     texts = documents.select("doc_id", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n = sum(1 for _ in _sequences(batches, _word_ids(shared.value, ranks), end_token, length))
+        n = sum(1 for _ in _sequences(batches, _encoding(shared.value, ranks), end_token, length))
         yield pa.RecordBatch.from_arrays([pa.array([TaskContext.get().partitionId()]), pa.array([n])], ["part", "n"])
 
     counts = {r.part: r.n for r in texts.mapInArrow(count, "part long, n long").collect()}
@@ -117,7 +118,7 @@ def write_training_order(documents: DataFrame, ranks: str, folder: str, key: int
 
     def place_sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, pack, rows, n = TaskContext.get().partitionId(), zstandard.ZstdCompressor(level=1), [], 0
-        found = _sequences(batches, _word_ids(shared.value, ranks), end_token, length)
+        found = _sequences(batches, _encoding(shared.value, ranks), end_token, length)
         while True:
             rows = [(doc, own, pack.compress(ids.astype("<u2").tobytes())) for _, (doc, own, ids) in zip(range(1000), found)]
             if not rows:
