@@ -227,101 +227,7 @@ def format_number(value: float) -> str:
     return text
 
 
-def _wkt_rings(rings) -> str:
-    parts = []
-    for ring in rings:
-        pts = ", ".join(f"{format_number(x)} {format_number(y)}" for x, y in ring)
-        parts.append(f"({pts})")
-    return "(" + ", ".join(parts) + ")"
-
-
-def wkt_from_polygons(gtype: int, polygons) -> str:
-    if gtype == WKB_POLYGON:
-        if not polygons or not polygons[0]:
-            return "POLYGON EMPTY"
-        return "POLYGON " + _wkt_rings(polygons[0])
-    if not polygons:
-        return "MULTIPOLYGON EMPTY"
-    return "MULTIPOLYGON (" + ", ".join(_wkt_rings(p) for p in polygons) + ")"
-
-
-# ---------------------------------------------------------------------------
-# Exact containment ("within") for polygons with holes and several parts.
-# ---------------------------------------------------------------------------
-
-
-def _edges(polygons) -> tuple[np.ndarray, np.ndarray]:
-    starts, ends = [], []
-    for rings in polygons:
-        for ring in rings:
-            if ring.shape[0] >= 2:
-                starts.append(ring[:-1])
-                ends.append(ring[1:])
-    if not starts:
-        empty = np.empty((0, 2))
-        return empty, empty
-    return np.concatenate(starts), np.concatenate(ends)
-
-
-def locate(points: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Classify points against a polygonal area given by its edges.
-
-    Returns 1 for interior, 0 for boundary and -1 for exterior (even-odd rule
-    over all rings, so holes and separate parts are handled alike).
-    """
-    if points.shape[0] == 0:
-        return np.empty(0, dtype=np.int8)
-    qx = points[:, 0:1]
-    qy = points[:, 1:2]
-    ax, ay, bx, by = a[:, 0], a[:, 1], b[:, 0], b[:, 1]
-    cross = (bx - ax) * (qy - ay) - (by - ay) * (qx - ax)
-    on_seg = (
-        (cross == 0)
-        & (qx >= np.minimum(ax, bx)) & (qx <= np.maximum(ax, bx))
-        & (qy >= np.minimum(ay, by)) & (qy <= np.maximum(ay, by))
-    )
-    boundary = on_seg.any(axis=1)
-    spans = (ay > qy) != (by > qy)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        x_cross = ax + (qy - ay) * (bx - ax) / (by - ay)
-    crossings = (spans & (qx < x_cross)).sum(axis=1)
-    inside = (crossings % 2) == 1
-    return np.where(boundary, 0, np.where(inside, 1, -1)).astype(np.int8)
-
-
-def _split_points(sa: np.ndarray, sb: np.ndarray, ta: np.ndarray, tb: np.ndarray) -> np.ndarray:
-    """Vertices plus midpoints of each segment of s split where edges t meet it."""
-    if sa.shape[0] == 0:
-        return np.empty((0, 2))
-    r = sb - sa
-    u = tb - ta
-    rx, ry = r[:, 0:1], r[:, 1:2]
-    ux, uy = u[None, :, 0], u[None, :, 1]
-    qpx = ta[None, :, 0] - sa[:, 0:1]
-    qpy = ta[None, :, 1] - sa[:, 1:2]
-    denom = rx * uy - ry * ux
-    with np.errstate(divide="ignore", invalid="ignore"):
-        t_s = (qpx * uy - qpy * ux) / denom
-        t_t = (qpx * ry - qpy * rx) / denom
-        proper = (denom != 0) & (t_s >= 0) & (t_s <= 1) & (t_t >= 0) & (t_t <= 1)
-        # Collinear overlaps: project both ends of t onto s.
-        collinear = (denom == 0) & ((qpx * ry - qpy * rx) == 0)
-        rr = rx * rx + ry * ry
-        t0 = (qpx * rx + qpy * ry) / rr
-        t1 = ((qpx + ux) * rx + (qpy + uy) * ry) / rr
-    params = [np.where(proper, t_s, np.nan), np.where(collinear, t0, np.nan), np.where(collinear, t1, np.nan)]
-    allp = np.concatenate(params + [np.zeros((sa.shape[0], 1)), np.ones((sa.shape[0], 1))], axis=1)
-    allp = np.where((allp >= 0) & (allp <= 1), allp, np.nan)
-    allp.sort(axis=1)
-    mids = (allp[:, :-1] + allp[:, 1:]) / 2.0
-    valid = ~np.isnan(mids) & (allp[:, 1:] > allp[:, :-1])
-    seg_idx, col_idx = np.nonzero(valid)
-    tm = mids[seg_idx, col_idx][:, None]
-    mid_pts = sa[seg_idx] + tm * r[seg_idx]
-    return np.concatenate([sa, mid_pts])
-
-
-def _interior_point(rings: list[np.ndarray]) -> np.ndarray | None:
+def interior_point(rings: list[np.ndarray]) -> np.ndarray | None:
     """A point strictly inside one polygon (shell with holes), or None if degenerate."""
     ys = np.unique(np.concatenate([ring[:, 1] for ring in rings]))
     if ys.shape[0] < 2:
@@ -348,30 +254,3 @@ def _interior_point(rings: list[np.ndarray]) -> np.ndarray | None:
     if widths[j] <= 0:
         return None
     return np.array([(starts[j] + ends[j]) / 2.0, y])
-
-
-def within(building, parcel) -> bool:
-    """True when every part of ``building`` lies within ``parcel``.
-
-    For each part: its boundary lies in the parcel's closure, no parcel
-    boundary enters its interior, and an interior point of it is interior to
-    the parcel.  Empty shapes are within nothing.
-    """
-    if not building or not parcel:
-        return False
-    pa, pb = _edges(parcel)
-    if pa.shape[0] == 0:
-        return False
-    for rings in building:
-        rings = [r for r in rings if r.shape[0] >= 4]
-        if not rings:
-            return False
-        ba, bb = _edges([rings])
-        if (locate(_split_points(ba, bb, pa, pb), pa, pb) < 0).any():
-            return False
-        if (locate(_split_points(pa, pb, ba, bb), ba, bb) > 0).any():
-            return False
-        inner = _interior_point(rings)
-        if inner is None or locate(inner[None, :], pa, pb)[0] != 1:
-            return False
-    return True
