@@ -225,9 +225,6 @@ def run_unmatched_buildings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return unmatched_buildings(*_layers(spark, tables_dir))
 
 
-PREPARED_OUTPUT_COLUMNS = PREPARED_COLUMNS + ["day"]
-
-
 def write_prepared_by_district(spark: SparkSession, day_rows: DataFrame, store_root: str,
                                day: str = DEFAULT_DAY) -> DataFrame:
     """Write one day's rows with one partition per district; rows per written district.

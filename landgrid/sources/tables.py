@@ -27,24 +27,3 @@ def read_prepared(spark: SparkSession, folder: str, day: str | None = None) -> D
     if day is not None:
         df = df.where(F.col("day") == F.lit(day))
     return df
-
-
-def read_prepared_store(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
-    """A prepared store written as ``root/day=D/district=X`` by this library."""
-    df = (
-        spark.read.schema(PREPARED_SCHEMA)
-        .option("basePath", root)
-        .parquet(root)
-        .select(*PREPARED_SCHEMA.names)
-    )
-    if day is not None:
-        df = df.where(F.col("day") == F.lit(day))
-    return df
-
-
-def stream_table(spark: SparkSession, folder: str, name: str, schema, max_files: int | None = None) -> DataFrame:
-    """A stored table read as a stream of arriving files (``<name>.parquet`` in ``folder``)."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)

@@ -1,7 +1,8 @@
 """Ingest archive fetch results as they arrive.
 
-The stream carries archive listing rows (one per member of a fetch, or one
-per failed fetch).  Each micro-batch decides, with the same rules as the
+The stream carries announcements of finished fetches (an archive and the time
+it was fetched).  A batch takes those fetches whole from the archive listing,
+which has a row per member or one for a failed fetch, and decides, with the same rules as the
 batch ingest, which members the batch's latest successful fetch of each
 archive provides; an archive fetched again replaces its member list, so the
 extracted table always reflects each archive's latest successful fetch.
@@ -11,6 +12,8 @@ tables and is idempotent, so a restart that replays a batch adds nothing.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,7 +22,8 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from landgrid import session
 from landgrid.operators import serving_store
 from landgrid.sources import archives
-from landgrid.sources.tables import stream_table
+from landgrid.sources.tables import table_path
+from landgrid.streaming import arrivals
 
 EXTRACTED_COLUMNS = ["archive_uri", "member_path", "source_id", "layer", "extension", "member_size"]
 REJECT_SCHEMA = StructType([
@@ -44,12 +48,13 @@ def _read_or_empty(spark: SparkSession, root: str, table: str, schema: StructTyp
     return serving_store.read(spark, root, table, schema)
 
 
-def start_ingest_stream(listing_stream: DataFrame, state_root: str, checkpoint_dir: str,
+def start_ingest_stream(finished_fetches: DataFrame, listing: Callable[[], DataFrame], state_root: str, checkpoint_dir: str,
                         available_now: bool = True) -> StreamingQuery:
-    spark = listing_stream.sparkSession
+    spark = finished_fetches.sparkSession
     extracted_schema = _extracted_schema()
 
-    def ingest_batch(batch: DataFrame, batch_id: int) -> None:
+    def ingest_batch(fetches: DataFrame, batch_id: int) -> None:
+        batch = arrivals.whole_units(listing(), fetches)
         latest = (batch.where(F.col("http_status") == 200)
                   .groupBy("archive_uri").agg(F.max("fetched_at").alias("fetched_at")))
         selected = archives.ingest_selection(batch).join(latest, "archive_uri")
@@ -66,7 +71,7 @@ def start_ingest_stream(listing_stream: DataFrame, state_root: str, checkpoint_d
         serving_store.commit(spark, rejects.unionByName(archives.member_rejects(batch)).distinct(),
                              state_root, "rejects")
 
-    writer = listing_stream.writeStream.foreachBatch(ingest_batch).option("checkpointLocation", checkpoint_dir)
+    writer = finished_fetches.writeStream.foreachBatch(ingest_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
@@ -77,8 +82,10 @@ def extracted_members(spark: SparkSession, state_root: str) -> DataFrame:
 
 def run_stream_ingest_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = session.work_dir(spark, "ingest-stream")
+    listing = lambda: spark.read.schema(archives.LISTING_SCHEMA).parquet(table_path(tables_dir, "archive_members"))
+    arrivals.announce(listing().select("archive_uri", "fetched_at"), f"{root}/_fetches")
     query = start_ingest_stream(
-        stream_table(spark, tables_dir, "archive_members", archives.LISTING_SCHEMA, max_files=1),
+        arrivals.announcements(spark, f"{root}/_fetches", "archive_uri string, fetched_at timestamp_ntz"), listing,
         root, f"{root}/_checkpoint")
     query.awaitTermination()
     return extracted_members(spark, root)

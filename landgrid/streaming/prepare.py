@@ -1,9 +1,8 @@
 """Prepare sources as they arrive, appending each to the day's store.
 
-The stream carries building layer rows; each micro-batch holds complete
-sources (every building row of a source arrives together, its parcels are
-already stored).  A batch runs the same matching as the batch prepare for
-its sources and writes the rows under ``root/day=D/source_id=<id>/district=X``:
+The stream carries announcements of sources whose layers are both complete.
+A batch takes those sources whole from the two layers, runs the same matching as
+the batch prepare and writes the rows under ``root/day=D/source_id=<id>/district=X``:
 each source is staged and moved into place with one rename, so readers see
 whole sources only, and a source already in place is never written again,
 which makes a replayed batch after a restart a no-op.
@@ -12,6 +11,7 @@ which makes a replayed batch after a restart a no-op.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +22,8 @@ from landgrid import session
 from landgrid.operators.snapshots import _fs
 from landgrid.plans.prepare import prepare_rows
 from landgrid.schemas import DEFAULT_DAY, PREPARED_COLUMNS, PREPARED_SCHEMA
-from landgrid.sources.tables import read_table, stream_table
+from landgrid.sources.tables import read_table
+from landgrid.streaming import arrivals
 
 
 def _commit_sources(spark: SparkSession, staged: str, day_dir: str) -> None:
@@ -39,20 +40,20 @@ def _commit_sources(spark: SparkSession, staged: str, day_dir: str) -> None:
             fs.rename(status.getPath(), target)
 
 
-def start_prepare_stream(building_stream: DataFrame, parcels: DataFrame, store_root: str,
+def start_prepare_stream(finished_sources: DataFrame, buildings: Callable[[], DataFrame],
+                         parcels: Callable[[], DataFrame], store_root: str,
                          checkpoint_dir: str, day: str = DEFAULT_DAY,
                          available_now: bool = True) -> StreamingQuery:
-    spark = building_stream.sparkSession
+    spark = finished_sources.sparkSession
     day_dir = f"{store_root.rstrip('/')}/day={day}"
 
     def prepare_batch(batch: DataFrame, batch_id: int) -> None:
-        sources = batch.select("source_id").distinct()
-        rows = prepare_rows(batch, parcels.join(sources, "source_id", "left_semi"), day, keep_source=True)
+        rows = prepare_rows(arrivals.whole_units(buildings(), batch), arrivals.whole_units(parcels(), batch), day, keep_source=True)
         staged = f"{store_root.rstrip('/')}/_staging/batch-{batch_id}-{uuid.uuid4().hex[:8]}"
         rows.drop("day").write.partitionBy("source_id", "district").parquet(staged)
         _commit_sources(spark, staged, day_dir)
 
-    writer = building_stream.writeStream.foreachBatch(prepare_batch).option("checkpointLocation", checkpoint_dir)
+    writer = finished_sources.writeStream.foreachBatch(prepare_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
@@ -67,9 +68,9 @@ def read_stream_store(spark: SparkSession, store_root: str, day: str | None = No
 def run_stream_prepare_sources(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
     session.ship_package(spark)
     root = session.work_dir(spark, "prepared-stream")
-    buildings = read_table(spark, tables_dir, "building_layer")
+    layers = [lambda name=name: read_table(spark, tables_dir, name) for name in ("building_layer", "parcel_layer")]
+    arrivals.announce(layers[0]().select("source_id"), f"{root}/_sources")
     query = start_prepare_stream(
-        stream_table(spark, tables_dir, "building_layer", buildings.schema, max_files=1),
-        read_table(spark, tables_dir, "parcel_layer"), root, f"{root}/_checkpoint", day)
+        arrivals.announcements(spark, f"{root}/_sources", "source_id string"), *layers, root, f"{root}/_checkpoint", day)
     query.awaitTermination()
     return read_stream_store(spark, root, day).select(*PREPARED_COLUMNS, "day")

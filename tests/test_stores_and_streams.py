@@ -9,6 +9,7 @@ from landgrid.operators import snapshots
 from landgrid.plans import analytics, prepare, serving
 from landgrid.sources import archives
 from landgrid.sources.tables import read_prepared, read_table
+from landgrid.streaming import arrivals as finished
 from landgrid.streaming import ingest as stream_ingest
 from landgrid.streaming import prepare as stream_prepare
 from landgrid.streaming import upserts as stream_upserts
@@ -86,6 +87,14 @@ def test_stream_upserts_equal_day_by_day_loads(spark, data_dir):
     assert _rows(streamed) == _rows(current)
 
 
+def test_streams_do_not_depend_on_how_tables_are_split(spark, data_dir, scratch_dir):
+    tables = os.path.join(data_dir, "sf0.001")
+    for name in ("prepared_rows", "parcel_registry", "building_registry", "building_layer", "parcel_layer", "archive_members"):
+        read_table(spark, tables, name).repartition(5).write.parquet(os.path.join(scratch_dir, f"{name}.parquet"))
+    for run in (stream_prepare.run_stream_prepare_sources, stream_upserts.run_stream_snapshot_upserts, stream_ingest.run_stream_ingest_archives):
+        assert _rows(run(spark, scratch_dir)) == _rows(run(spark, tables))
+
+
 def test_stream_ingest_equals_batch(spark, data_dir):
     tables = os.path.join(data_dir, "odd")
     assert _rows(stream_ingest.run_stream_ingest_archives(spark, tables)) == _rows(
@@ -143,12 +152,16 @@ def test_stream_upserts_resume_after_a_stop(spark, data_dir, scratch_dir):
     serving_store.create_if_missing(spark, root, "parcels", read_table(spark, tables, "parcel_registry"))
     sync = datetime.datetime(2024, 8, 1)
 
-    def arrive(day):
-        prepared.where(F.col("day") == day).coalesce(1).write.parquet(os.path.join(arrivals, f"day={day}"))
+    stored = os.path.join(scratch_dir, "prepared")
+
+    def arrive(day):  # every day is spread over several files
+        prepared.where(F.col("day") == day).repartition(3).write.mode("append").parquet(stored)
+        finished.announce(prepared.where(F.col("day") == day).select("day"), arrivals)
 
     def run_stream():
-        stream = spark.readStream.schema(PREPARED_SCHEMA).option("maxFilesPerTrigger", 1).parquet(arrivals)
-        stream_upserts.start_serving_upserts(stream, root, checkpoint, sync, tables=("parcels",)).awaitTermination()
+        stream_upserts.start_serving_upserts(
+            finished.announcements(spark, arrivals, "day string"), lambda: spark.read.schema(PREPARED_SCHEMA).parquet(stored),
+            root, checkpoint, sync, tables=("parcels",)).awaitTermination()
 
     for day in days[:2]:
         arrive(day)
@@ -157,8 +170,8 @@ def test_stream_upserts_resume_after_a_stop(spark, data_dir, scratch_dir):
     for day in days[2:]:
         arrive(day)
     run_stream()
-    # One new version per arrived day: none skipped, none applied twice.
-    assert len(serving_store.versions(spark, root, "parcels")) == versions_after_stop + len(days) - 2
+    run_stream()  # nothing new: a restart adds nothing
+    assert len(serving_store.versions(spark, root, "parcels")) == versions_after_stop + 1
     expected = read_table(spark, tables, "parcel_registry")
     for day in days:
         expected = serving.upsert(expected, prepared.where(F.col("day") == day), "parcels", sync)
@@ -203,18 +216,21 @@ def test_stream_prepare_writes_each_source_once_across_restarts(spark, data_dir,
     store = os.path.join(scratch_dir, "prepared")
     checkpoint = os.path.join(scratch_dir, "checkpoint")
 
-    def arrive(i, source):
-        buildings.where(F.col("source_id") == source).coalesce(1).write.parquet(os.path.join(arrivals, f"s{i}"))
+    stored = os.path.join(scratch_dir, "buildings")
+
+    def arrive(source):  # every source is spread over several files
+        buildings.where(F.col("source_id") == source).repartition(3).write.mode("append").parquet(stored)
+        finished.announce(buildings.where(F.col("source_id") == source).select("source_id"), arrivals)
 
     def run_stream():
-        stream = spark.readStream.schema(buildings.schema).option("maxFilesPerTrigger", 1).parquet(
-            os.path.join(arrivals, "*"))
-        stream_prepare.start_prepare_stream(stream, parcels, store, checkpoint).awaitTermination()
+        stream_prepare.start_prepare_stream(
+            finished.announcements(spark, arrivals, "source_id string"),
+            lambda: spark.read.schema(buildings.schema).parquet(stored), lambda: parcels, store, checkpoint).awaitTermination()
 
-    arrive(0, sources[0])
+    arrive(sources[0])
     run_stream()
-    for i, source in enumerate(sources[1:], start=1):
-        arrive(i, source)
+    for source in sources[1:]:
+        arrive(source)
     run_stream()
     run_stream()  # nothing new: a restart adds nothing
     got = stream_prepare.read_stream_store(spark, store, "20240801")
