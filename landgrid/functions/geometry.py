@@ -30,9 +30,14 @@ from landgrid.functions import kernels
 POINT_TYPE = StructType([StructField("x", DoubleType()), StructField("y", DoubleType())])
 SHAPE_TYPE = ArrayType(ArrayType(ArrayType(POINT_TYPE)))
 
-# EPSG codes this library reprojects, with the central meridian of each zone
-# in degrees: ETRS89 / UTM zone 32N and zone 33N on the GRS80 ellipsoid.
-UTM_CENTRAL_MERIDIANS = {25832: 9.0, 25833: 15.0}
+# Central meridian in degrees of every UTM zone, by EPSG code: ETRS89 zones 28N
+# to 38N, and WGS84 zones 1 to 60, north and south.
+UTM_CENTRAL_MERIDIANS = {
+    first + zone: 6.0 * zone - 183.0
+    for first, zones in ((25800, range(28, 39)), (32600, range(1, 61)), (32700, range(1, 61))) for zone in zones
+}
+# Northings of southern zones count from this value at the equator.
+SOUTHERN_ZONES, SOUTHERN_NORTHING = range(32701, 32761), 10_000_000.0
 WGS84_SRID = 4326
 
 
@@ -171,9 +176,10 @@ def _reproject_batch(shape: pa.Array, srid: pa.Array) -> pa.Array:
     point_row = poly_row[ring_poly[point_ring]] if point_ring.shape[0] else np.empty(0, dtype=np.int64)
     row_code = codes[point_row] if point_row.shape[0] else np.empty(0, dtype=np.int64)
     meridian = np.full(row_code.shape[0], np.nan)
-    for code, cm in UTM_CENTRAL_MERIDIANS.items():
-        meridian[row_code == code] = cm
-    lon, lat = kernels.utm_to_lonlat(xs, ys, np.nan_to_num(meridian))
+    for code in np.unique(row_code):
+        meridian[row_code == code] = UTM_CENTRAL_MERIDIANS.get(int(code), np.nan)
+    south = np.isin(row_code, SOUTHERN_ZONES) * SOUTHERN_NORTHING
+    lon, lat = kernels.utm_to_lonlat(xs, ys - south, np.nan_to_num(meridian))
     passthrough = row_code == WGS84_SRID
     lon = np.where(passthrough, xs, lon)
     lat = np.where(passthrough, ys, lat)

@@ -7,20 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROW_INDEX = 2**31 - 1
-# Pages ending beyond this many rows are cut from a numbered global sort
-# instead of a per-task top-N, which would hold offset + limit rows per task.
-DEEP_PAGE_ROWS = 100_000
+from landgrid import session
+
+_LARGEST_INT = 2**31 - 1
 
 
 def validate_page(num_results: int, page: int) -> int:
     """Check paging parameters; return the zero-based offset of the page."""
     if num_results < 0 or page < 0:
         raise ValueError("num_results and page must not be negative")
-    offset = num_results * page
-    if offset + num_results > MAX_ROW_INDEX:
-        raise ValueError("page lies beyond the largest supported row index")
-    return offset
+    return num_results * page
 
 
 def ascending(columns: Sequence[str]) -> list[Column]:
@@ -29,27 +25,19 @@ def ascending(columns: Sequence[str]) -> list[Column]:
 
 
 def paginate(df: DataFrame, order: Sequence[Column], num_results: int, page: int) -> DataFrame:
-    """Rows ``num_results*page+1`` to ``num_results*(page+1)`` of ``order``.
+    """Rows ``num_results*page+1`` to ``num_results*(page+1)`` of ``order``; past the end there are none.
 
-    Planned as a top-N (``TakeOrderedAndProject`` with an offset): each task
-    keeps only its best ``offset + limit`` rows, so no full sort is shuffled.
-    Deep pages (past ``DEEP_PAGE_ROWS``) use a range-partitioned sort with row
-    positions instead, so no task holds more than its own partition.
+    Spark plans this as a top-N while ``offset + limit`` rows fit
+    ``spark.sql.execution.topKSortFallbackThreshold``, and as a distributed
+    sort beyond it.
     """
     offset = validate_page(num_results, page)
-    if offset + num_results > DEEP_PAGE_ROWS:
-        from landgrid import session
-
+    if offset + num_results > _LARGEST_INT:  # Spark's own limit and offset are 32-bit numbers
         session.checkpoint_root(df.sparkSession)
-        numbered = number_rows(df.orderBy(*order).checkpoint(eager=True))
-        return (
-            numbered.where(F.col("row_position").between(offset, offset + num_results - 1))
-            .orderBy("row_position").drop("row_position")
-        )
+        rows = number_rows(df.orderBy(*order).checkpoint())
+        return rows.where(F.col("row_position").between(offset, offset + num_results - 1)).orderBy("row_position").drop("row_position")
     ordered = df.orderBy(*order)
-    if offset:
-        ordered = ordered.offset(offset)
-    return ordered.limit(num_results)
+    return (ordered.offset(offset) if offset else ordered).limit(num_results)
 
 
 def number_rows(sorted_df: DataFrame) -> DataFrame:
@@ -62,17 +50,13 @@ def number_rows(sorted_df: DataFrame) -> DataFrame:
     """
     pid = F.spark_partition_id()
     counts = sorted_df.groupBy(pid.alias("pid")).count().collect()
-    offsets: dict[int, int] = {}
-    running = 0
+    if not counts:
+        return sorted_df.withColumn("row_position", F.lit(None).cast("bigint"))
+    starts, running = [0] * (1 + max(row["pid"] for row in counts)), 0
     for row in sorted(counts, key=lambda r: r["pid"]):
-        offsets[row["pid"]] = running
+        starts[row["pid"]] = running
         running += row["count"]
-    if not offsets:
-        return sorted_df.withColumn("row_position", F.lit(None).cast("bigint"))
-    start = F.element_at(
-        F.create_map(*[x for k, v in offsets.items() for x in (F.lit(k), F.lit(v).cast("bigint"))]),
-        F.spark_partition_id(),
-    )
+    start = F.lit(starts).cast("array<bigint>")[F.spark_partition_id()]
     # monotonically_increasing_id puts the partition id in the upper 31 bits
     # and the row's index within the partition in the lower 33.
     index_in_partition = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))

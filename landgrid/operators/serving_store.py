@@ -84,12 +84,12 @@ def create_if_missing(spark: SparkSession, root: str, table: str, initial: DataF
     return True
 
 
-def register(spark: SparkSession, root: str, table: str, database: str = "serving") -> str:
-    """Create the namespace and a catalog table over the current version, or repoint it.
+def register(spark: SparkSession, root: str, table: str, database: str = "serving", repoint: bool = False) -> str:
+    """Create the namespace and a catalog table over the current version when missing.
 
-    Lets users query ``serving.buildings`` by name; each commit moves the
-    table's location to the new version, so queries never read a version
-    that is still being written.
+    Lets users query ``serving.buildings`` by name. A table that exists is left
+    alone unless ``repoint`` is set: a load sets it, to move the table's
+    location to the version it committed.
     """
     path = current_path(spark, root, table)
     if path is None:
@@ -97,6 +97,8 @@ def register(spark: SparkSession, root: str, table: str, database: str = "servin
     name = f"{database}.{table}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{root.rstrip('/')}/_catalog'")
     if spark.catalog.tableExists(name):
+        if not repoint:
+            return name
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
         spark.sql(f"REFRESH TABLE {name}")
     else:

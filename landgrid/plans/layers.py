@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from landgrid.functions.dates import parse_layer_date, unreadable_date
 from landgrid import session
-from landgrid.functions.geometry import UTM_CENTRAL_MERIDIANS, reproject_to_wgs84, shape_area
+from landgrid.functions.geometry import UTM_CENTRAL_MERIDIANS, WGS84_SRID, reproject_to_wgs84, shape_area
 from landgrid.schemas import BUILDING_LAYER, PARCEL_LAYER
 from landgrid.sources import archives
 from landgrid.sources.tables import read_table
@@ -76,13 +76,12 @@ def cross_source_districts(parcels: DataFrame) -> DataFrame:
 
 
 def layer_rejects(buildings: DataFrame, parcels: DataFrame) -> DataFrame:
-    """Layers without a CRS and sources that lack one of the two layers."""
+    """Layers without a CRS, or with one that prepare cannot reproject, and sources that lack one of the two layers."""
     def crs(df: DataFrame, layer: str) -> DataFrame:
         return (
-            df.groupBy("source_id").agg(F.max(F.col("srid").isNull()).alias("missing"))
-            .where("missing")
-            .select(F.lit("layer").alias("level"), F.col("source_id").alias("subject"),
-                    F.lit(layer).alias("layer"), F.lit("missing_crs").alias("reason"))
+            df.where(F.col("srid").isNull() | ~F.col("srid").isin(*UTM_CENTRAL_MERIDIANS, WGS84_SRID))
+            .select(F.lit("layer").alias("level"), F.col("source_id").alias("subject"), F.lit(layer).alias("layer"),
+                    F.when(F.col("srid").isNull(), "missing_crs").otherwise("unsupported_crs").alias("reason")).distinct()
         )
 
     b = buildings.select("source_id").distinct().withColumn("has_b", F.lit(True))
@@ -107,8 +106,8 @@ def bad_input_rejects(listing: DataFrame, buildings: DataFrame, parcels: DataFra
 
 
 def reproject_building_layer(buildings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Every vertex to EPSG:4326 for rows in a supported UTM zone; the rest as rejects."""
-    supported = F.col("srid").isin(*UTM_CENTRAL_MERIDIANS)
+    """Every vertex to EPSG:4326 for rows in ETRS89 / UTM zone 32N or 33N; the rest as rejects."""
+    supported = F.col("srid").isin(25832, 25833)
     rows = buildings.where(supported).select(
         "source_id", "OID", reproject_to_wgs84(F.col("shape"), F.col("srid")).alias("shape"))
     rejects = buildings.where(~F.coalesce(supported, F.lit(False))).select(

@@ -205,7 +205,7 @@ def load_day(spark: SparkSession, prepared: DataFrame, root: str, day: str,
         counts = load_counts(current_table, day_rows, table).collect()
         serving_store.commit(spark, upsert(current_table, day_rows, table, sync_time), root, table)
         if database:
-            serving_store.register(spark, root, table, database)
+            serving_store.register(spark, root, table, database, repoint=True)
         reports.extend(counts)
     return spark.createDataFrame(
         reports, "serving_table string, inserted bigint, updated bigint, kept bigint, total bigint")

@@ -85,7 +85,7 @@ def test_catalog_tables_follow_each_commit(spark, data_dir, scratch_dir):
     assert S.create_serving_tables(spark, root, database="serving_test") == names
     assert spark.table("serving_test.buildings").count() == before
     S.upsert_table(spark, read_prepared(spark, tables), root, "buildings", "20240801")
-    serving_store.register(spark, root, "buildings", "serving_test")
+    serving_store.register(spark, root, "buildings", "serving_test", repoint=True)
     assert spark.table("serving_test.buildings").count() == serving_store.read(spark, root, "buildings").count()
 
 

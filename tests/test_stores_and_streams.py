@@ -242,13 +242,13 @@ def test_deep_pages_match_the_exported_positions(spark, data_dir, scratch_dir):
 
     tables = os.path.join(data_dir, "sf0.01")
     exported = analytics.run_export_cadastral_listing(spark, tables, os.path.join(scratch_dir, "listing"))
-    old = paging.DEEP_PAGE_ROWS
-    paging.DEEP_PAGE_ROWS = 50
+    old = paging._LARGEST_INT
+    paging._LARGEST_INT = 50
     try:
         page = analytics.run_list_cadastral(spark, tables, num_results=100, page=7)
         rows = [tuple(r) for r in page.collect()]
     finally:
-        paging.DEEP_PAGE_ROWS = old
+        paging._LARGEST_INT = old
     expected = exported.where(F.col("row_position").between(700, 799)).orderBy("row_position").drop("row_position")
     assert rows == [tuple(r) for r in expected.collect()] and len(rows) == 100
 
@@ -334,3 +334,33 @@ def test_fetch_archives_keeps_going_past_a_failed_download(spark, scratch_dir):
                                        "20240801")
     assert [r.member_path for r in written.collect()] == ["x/Flurstueck.shp"]
     assert {(r.level, r.reason) for r in rejects.collect()} == {("archive", "fetch_failed")}
+
+
+def test_a_page_far_past_the_end_is_empty(spark, data_dir):
+    tables = os.path.join(data_dir, "sf0.001")
+    for page in (10_000, 10**9):
+        assert analytics.run_list_cadastral(spark, tables, num_results=100, page=page).count() == 0
+
+
+def test_a_rerun_without_dropped_rows_clears_the_report(spark, data_dir, scratch_dir):
+    rows = read_prepared(spark, os.path.join(data_dir, "sf0.001"), "20240801")
+    snapshots.replace_day(spark, rows.withColumn("district", F.lit(None).cast("string")).limit(5).unionByName(rows), scratch_dir, "20240801")
+    assert snapshots.read_dropped(spark, scratch_dir, "20240801").count() == 5
+    snapshots.replace_day(spark, rows, scratch_dir, "20240801")
+    assert snapshots.read_dropped(spark, scratch_dir, "20240801").count() == 0
+    assert snapshots.read_store(spark, scratch_dir).count() == rows.count()
+
+
+def test_a_failed_swap_brings_the_old_day_back(spark, data_dir, scratch_dir):
+    rows = read_prepared(spark, os.path.join(data_dir, "sf0.001"), "20240801")
+    snapshots.replace_day(spark, rows, scratch_dir, "20240801")
+    with pytest.raises(IOError):
+        snapshots.swap_in(spark, f"{scratch_dir}/missing", snapshots.day_path(scratch_dir, "20240801"), scratch_dir)
+    assert snapshots.read_store(spark, scratch_dir).count() == rows.count()
+
+
+def test_creating_serving_tables_leaves_an_existing_one_alone(spark, scratch_dir):
+    spark.sql(f"CREATE DATABASE own_tables LOCATION '{scratch_dir}/own'")
+    spark.createDataFrame([("mine",)], "identifier string").write.saveAsTable("own_tables.buildings")
+    serving.create_serving_tables(spark, f"{scratch_dir}/store", "own_tables")
+    assert [r.identifier for r in spark.table("own_tables.buildings").collect()] == ["mine"]
