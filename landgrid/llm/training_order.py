@@ -68,8 +68,7 @@ def _sequences(batches: Iterator[pa.RecordBatch], encoding: tiktoken.Encoding, e
         ids = batch.column("doc_id").to_pylist()
         for block in text_blocks(batch.column("text")):
             for i, (a, b) in enumerate(zip(block.starts, block.ends)):
-                found = encoding.encode_to_numpy(block.data[a:b].tobytes().decode(), disallowed_special=())
-                tokens.append(np.append(found, end_token).astype(np.uint16))
+                tokens.append(np.array([*encoding.encode_ordinary(block.data[a:b].tobytes().decode()), end_token], np.uint16))
                 owners.append((waiting, ids[block.first + i]))
                 waiting += len(tokens[-1])
                 if waiting >= length:
@@ -107,8 +106,9 @@ def write_training_order(documents: DataFrame, ranks: str, folder: str, key: int
     texts = documents.select("doc_id", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n = sum(1 for _ in _sequences(batches, _encoding(shared.value, ranks), end_token, length))
-        yield pa.RecordBatch.from_arrays([pa.array([TaskContext.get().partitionId()]), pa.array([n])], ["part", "n"])
+        encode = _encoding(shared.value, ranks).encode_ordinary
+        n = sum(len(encode(text or "")) + 1 for batch in batches for text in batch.column("text").to_pylist())
+        yield pa.RecordBatch.from_arrays([pa.array([TaskContext.get().partitionId()]), pa.array([-(-n // length)])], ["part", "n"])
 
     counts = {r.part: r.n for r in texts.mapInArrow(count, "part long, n long").collect()}
     before, size = {}, 0
