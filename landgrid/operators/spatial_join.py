@@ -25,10 +25,9 @@ handling, which is why the join keeps Spark's own shuffle.  Callers with a
 small input should spread it first (``session.spread``) so the per-row work
 runs in parallel.
 
-Two plans share these rules: ``within_join_wide`` carries whole rows through
-the grid, and ``within_join_narrow`` carries only ids and boxes and fetches
-shapes and rows afterwards, for inputs large enough that the probe shuffle
-dominates.  ``within_join`` picks one from Spark's size estimate.
+Each side is stored once with a row id, so whatever computed it (reading
+shapefiles, reprojection) runs once.  Only ids and boxes go through the grid;
+the rows of the pairs that remain are fetched by id for the exact test.
 """
 
 from __future__ import annotations
@@ -36,6 +35,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landgrid import session
 from landgrid.functions.geometry import is_empty_shape, shape_bbox, shape_within
 
 # Cells are powers of LEVEL_BASE coordinate units; the level range bounds
@@ -43,8 +43,6 @@ from landgrid.functions.geometry import is_empty_shape, shape_bbox, shape_within
 LEVEL_BASE = 4.0
 MIN_LEVEL = -20
 MAX_LEVEL = 20
-# Columns this operator adds while joining; they are dropped from its result.
-HELPER_COLUMNS = ["_bbox", "_bextent", "_pbox", "_pextent", "_level", "_cx", "_cy"]
 
 
 def _with_box(df: DataFrame, shape: str, prefix: str) -> DataFrame:
@@ -69,13 +67,17 @@ def _cell_size(level) -> F.Column:
     return F.pow(F.lit(LEVEL_BASE), level)
 
 
-def parcel_cells(parcels: DataFrame, shape: str = "p_shape") -> DataFrame:
-    """Parcels with their grid level and one row per covered cell."""
-    p = _with_box(parcels, shape, "_p").where(F.col("_pextent") > 0)
-    p = p.withColumn("_level", _level(F.col("_pextent")))
+def _levelled(parcels: DataFrame) -> DataFrame:
+    """Parcels (with ``_pextent``) and their grid level; those without any extent contain nothing."""
+    p = parcels.where(F.col("_pextent") > 0).withColumn("_level", _level(F.col("_pextent")))
     # Rounding in the logarithm must never leave a parcel larger than its cell.
-    p = p.withColumn("_level", F.when(_cell_size(F.col("_level")) < F.col("_pextent"), F.col("_level") + 1)
-                     .otherwise(F.col("_level")))
+    return p.withColumn("_level", F.when(_cell_size(F.col("_level")) < F.col("_pextent"), F.col("_level") + 1)
+                        .otherwise(F.col("_level")))
+
+
+def parcel_cells(parcels: DataFrame) -> DataFrame:
+    """Parcels (with ``_pbox`` and ``_pextent``), one row per covered cell of their grid level."""
+    p = _levelled(parcels)
     size = _cell_size(F.col("_level"))
     return (
         p.withColumn("_cx", F.explode(F.sequence(
@@ -85,14 +87,13 @@ def parcel_cells(parcels: DataFrame, shape: str = "p_shape") -> DataFrame:
     )
 
 
-def grid_levels(cells: DataFrame) -> list[int]:
+def grid_levels(parcels: DataFrame) -> list[int]:
     """Levels present among the parcels (at most MAX_LEVEL - MIN_LEVEL + 1 values)."""
-    return sorted(r["_level"] for r in cells.select("_level").distinct().collect())
+    return sorted(r["_level"] for r in _levelled(parcels).select("_level").distinct().collect())
 
 
-def building_probes(buildings: DataFrame, levels: list[int], shape: str = "b_shape") -> DataFrame:
+def building_probes(b: DataFrame, levels: list[int]) -> DataFrame:
     """One row per building and probed level, with the cell of its lower-left corner."""
-    b = _with_box(buildings, shape, "_b")
     if not levels:
         return b.where(F.lit(False)).withColumn("_level", F.lit(0)).withColumn(
             "_cx", F.lit(0).cast("bigint")).withColumn("_cy", F.lit(0).cast("bigint"))
@@ -106,113 +107,35 @@ def building_probes(buildings: DataFrame, levels: list[int], shape: str = "b_sha
     )
 
 
-# Above this estimated size of the building side, the join moves only ids
-# and boxes through the grid and fetches shapes and rows afterwards.
-NARROW_JOIN_BYTES = 8 * 1024**3
-
-
 def within_join(
     buildings: DataFrame,
     parcels: DataFrame,
     key: str = "source_id",
     building_shape: str = "b_shape",
     parcel_shape: str = "p_shape",
-    narrow: bool | None = None,
 ) -> DataFrame:
     """Inner join of building rows to the parcel rows of the same key containing them.
 
     Both inputs keep all their columns (their names must not clash, except
     ``key``); null or empty shapes match nothing.  Repeated input rows give
-    repeated output rows.  ``narrow`` picks the strategy; by default it
-    follows Spark's size estimate of the building side (see ``NARROW_JOIN_BYTES``).
-    """
-    if narrow is None:
-        narrow = _estimated_bytes(buildings) > NARROW_JOIN_BYTES
-    if narrow:
-        return within_join_narrow(buildings, parcels, key, building_shape, parcel_shape)
-    return within_join_wide(buildings, parcels, key, building_shape, parcel_shape)
-
-
-def _estimated_bytes(df: DataFrame) -> int:
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def within_join_wide(
-    buildings: DataFrame,
-    parcels: DataFrame,
-    key: str = "source_id",
-    building_shape: str = "b_shape",
-    parcel_shape: str = "p_shape",
-) -> DataFrame:
-    """The grid join carrying whole rows: one shuffle per side, best for moderate inputs."""
-    from landgrid import session
-
-    # Below the narrow-join size the parcel cells are small: keeping them in
-    # the checkpoint folder lets the level list and the join read them
-    # instead of running the parcel side twice.
-    session.checkpoint_root(buildings.sparkSession)
-    cells = parcel_cells(parcels, parcel_shape).checkpoint(eager=True)
-    probes = building_probes(buildings, grid_levels(cells), building_shape)
-    # The join's own shuffle (not a fixed repartition) lets adaptive execution
-    # split a cell crowded with repeated records across tasks; a broadcast
-    # join keeps the probe side's partitioning.
-    joined = probes.join(cells, [key, "_level", "_cx", "_cy"])
-    in_box = (
-        (F.col("_bbox.xmin") >= F.col("_pbox.xmin")) & (F.col("_bbox.xmax") <= F.col("_pbox.xmax"))
-        & (F.col("_bbox.ymin") >= F.col("_pbox.ymin")) & (F.col("_bbox.ymax") <= F.col("_pbox.ymax"))
-    )
-    matched = joined.where(in_box).where(shape_within(F.col(building_shape), F.col(parcel_shape)))
-    return matched.drop(*HELPER_COLUMNS)
-
-
-def _row_id(df: DataFrame) -> F.Column:
-    """A 96-bit id of a row's full content: repeated rows share it, others practically never do."""
-    cols = [F.col(c) for c in df.columns]
-    return F.struct(F.xxhash64(*cols).alias("h1"), F.hash(*cols).alias("h2"))
-
-
-def within_join_narrow(
-    buildings: DataFrame,
-    parcels: DataFrame,
-    key: str = "source_id",
-    building_shape: str = "b_shape",
-    parcel_shape: str = "p_shape",
-) -> DataFrame:
-    """The grid join moving only ids and boxes, for very large inputs.
-
-    Probes are multiplied by the number of grid levels, so they carry just
-    (key, row id, box, cell).  Candidate pairs that pass the box filter are
-    de-duplicated, get their two shapes by id for the exact test, and the
-    matching ids are joined back to the full rows; repeated rows share an id
-    and so keep their multiplicity.
+    repeated output rows.
     """
-    from landgrid import session
-
-    b = buildings.withColumn("_bid", _row_id(buildings))
-    p = parcels.withColumn("_pid", _row_id(parcels))
-    # The cells are small rows; keeping them in the checkpoint folder lets the
-    # level list and the join read them instead of re-running the parcel side.
-    session.checkpoint_root(buildings.sparkSession)
-    cells = parcel_cells(p.select(key, "_pid", parcel_shape), parcel_shape).drop(parcel_shape).checkpoint(eager=True)
-    probes = building_probes(b.select(key, "_bid", building_shape), grid_levels(cells), building_shape).drop(
-        building_shape)
+    b = session.stored(_with_box(buildings, building_shape, "_b").withColumn(
+        "_bid", F.monotonically_increasing_id()), "join-buildings")
+    p = session.stored(_with_box(parcels, parcel_shape, "_p").withColumn(
+        "_pid", F.monotonically_increasing_id()), "join-parcels")
+    cells = parcel_cells(p.select(key, "_pid", "_pbox", "_pextent"))
+    probes = building_probes(b.select(key, "_bid", "_bbox", "_bextent"), grid_levels(p))
     in_box = (
         (F.col("_bbox.xmin") >= F.col("_pbox.xmin")) & (F.col("_bbox.xmax") <= F.col("_pbox.xmax"))
         & (F.col("_bbox.ymin") >= F.col("_pbox.ymin")) & (F.col("_bbox.ymax") <= F.col("_pbox.ymax"))
     )
-    candidates = (
-        probes.join(cells, [key, "_level", "_cx", "_cy"]).where(in_box)
-        .select(key, "_bid", "_pid").distinct()
-    )
-    b_shapes = b.select("_bid", building_shape).dropDuplicates(["_bid"])
-    p_shapes = p.select("_pid", parcel_shape).dropDuplicates(["_pid"])
-    matched = (
-        candidates.join(b_shapes, "_bid").join(p_shapes, "_pid")
-        .where(shape_within(F.col(building_shape), F.col(parcel_shape)))
-        .select(key, "_bid", "_pid")
-    )
+    # The join's own shuffle (not a fixed repartition) lets adaptive execution
+    # split a cell crowded with repeated records across tasks.
+    candidates = probes.join(cells, [key, "_level", "_cx", "_cy"]).where(in_box).select("_bid", "_pid")
     return (
-        b.join(matched, [key, "_bid"])
-        .join(p, [key, "_pid"])
+        candidates.join(b.drop("_bbox", "_bextent"), "_bid")
+        .join(p.drop(key, "_pbox", "_pextent"), "_pid")
+        .where(shape_within(F.col(building_shape), F.col(parcel_shape)))
         .drop("_bid", "_pid")
     )

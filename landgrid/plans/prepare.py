@@ -51,8 +51,8 @@ def matched_pairs(buildings: DataFrame, parcels: DataFrame, reproject: bool = Tr
     ``reproject`` only sources with a CRS in both layers take part and the
     test runs in lon/lat; without it, the test is planar in source units.
     """
-    b = session.spread(_prefixed(buildings, "b_")).withColumn("b_area", shape_area(F.col("b_shape")))
-    p = session.spread(_prefixed(parcels, "p_"))
+    b = _prefixed(buildings, "b_").withColumn("b_area", shape_area(F.col("b_shape")))
+    p = _prefixed(parcels, "p_")
     if reproject:
         ok = sources_with_crs(buildings, parcels)
         # Empty shapes and unsupported CRS codes match nothing: drop them before reprojecting.
@@ -116,7 +116,7 @@ def prepare_snapshot(spark: SparkSession, buildings: DataFrame, parcels: DataFra
     rows = prepared_rows_from_pairs(matched_pairs(buildings, parcels), day, keep_without_district=True)
     snapshots.replace_day(spark, rows.drop("day"), store_root, day)
     staged = f"{store_root.rstrip('/')}/_staging/rejects-{day}-{uuid.uuid4().hex[:12]}"
-    layer_rejects(buildings, parcels).coalesce(1).write.parquet(staged)
+    layer_rejects(buildings, parcels).write.parquet(staged)
     snapshots.swap_in(spark, staged, f"{snapshots.reports_path(store_root, day)}/rejects", store_root)
     return snapshots.read_store(spark, store_root, day)
 
@@ -195,7 +195,8 @@ def unmatched_buildings(buildings: DataFrame, parcels: DataFrame) -> DataFrame:
 
 def _layers(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     session.ship_package(spark)
-    return read_table(spark, tables_dir, "building_layer"), read_table(spark, tables_dir, "parcel_layer")
+    return (session.spread(read_table(spark, tables_dir, "building_layer")),
+            session.spread(read_table(spark, tables_dir, "parcel_layer")))
 
 
 def run_spatial_join_within(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -61,13 +61,25 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/landgrid/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df, name: str):
+    """Write ``df`` to a new folder under the checkpoint root and read it back.
+
+    Later steps read only the columns they need, and a lost executor costs a
+    reread instead of the steps before.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def spread(df):
-    """Round-robin a DataFrame whose scan gives fewer partitions than the cluster has cores.
+    """Round-robin a stored table whose scan gives fewer partitions than the cluster has cores.
 
     Heavy per-row work (reprojection, exact geometry tests) runs where the
     rows are; a layer stored as one small file would otherwise run it in a
     single task.  Large inputs already split into many partitions and are
-    returned unchanged, so this adds no shuffle at scale.
+    returned unchanged, so this adds no shuffle at scale.  Call it on a plain
+    scan: counting the partitions of a joined DataFrame would run the join.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:

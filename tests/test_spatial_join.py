@@ -115,8 +115,8 @@ def test_unmatched_reasons(spark, data_dir, folder_name):
         assert "no_parcel" in set(got.values()) and "no_crs" in set(got.values())
 
 
-def test_narrow_and_wide_joins_agree(spark, data_dir):
-    from landgrid.operators.spatial_join import within_join_narrow, within_join_wide
+def test_grid_join_equals_testing_every_pair_of_a_source(spark, data_dir):
+    from landgrid.functions.geometry import is_empty_shape, shape_within
     from landgrid.plans.prepare import _prefixed
     from tests.oracle import normalise
 
@@ -125,9 +125,10 @@ def test_narrow_and_wide_joins_agree(spark, data_dir):
     b = _prefixed(spark.read.parquet(f"{folder}/building_layer.parquet"), "b_")
     p = _prefixed(spark.read.parquet(f"{folder}/parcel_layer.parquet"), "p_")
     cols = ["source_id", "b_OID", "b_AKTUALIT", "p_OID", "p_GEMARKUNG"]
-    wide = normalise([tuple(r) for r in within_join_wide(b, p).select(*cols).collect()])
-    narrow = normalise([tuple(r) for r in within_join_narrow(b, p).select(*cols).collect()])
-    assert wide == narrow and len(wide) > 1000
+    every_pair = b.where(~is_empty_shape(F.col("b_shape"))).join(
+        p.where(~is_empty_shape(F.col("p_shape"))), "source_id").where(shape_within(F.col("b_shape"), F.col("p_shape")))
+    got = normalise([tuple(r) for r in within_join(b, p).select(*cols).collect()])
+    assert got == normalise([tuple(r) for r in every_pair.select(*cols).collect()]) and len(got) > 1000
 
 
 def test_parcel_and_multi_parcel_reports_match_brute_force(spark, data_dir):
