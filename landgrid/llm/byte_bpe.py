@@ -150,7 +150,8 @@ def decoded(spark: SparkSession, vocabulary: str):
     @arrow_udf("binary")
     def decode(ids: pa.Array) -> pa.Array:
         bpe = loaded(shared.value)
-        return pa.array([None if x is None else bpe.decode(x) for x in ids.to_pylist()], pa.binary())
+        # One row at a time: Python numbers for a whole batch of ids would take many times its size.
+        return pa.array([bpe.decode(x.values.to_pylist()) if x.is_valid else None for x in ids], pa.binary())
 
     return decode
 
