@@ -3,7 +3,8 @@
 A hash is taken of every run of ``GRAM_BYTES`` bytes, and the least hash of
 every window of ``WINDOW`` neighbouring runs is kept with its place, the last
 one among equals. Two texts that share ``GRAM_BYTES + WINDOW - 1`` bytes in a
-row therefore share a kept hash, wherever the passage stands.
+row therefore share a kept hash, wherever the passage stands. At 31 bytes, a few
+words are enough, so short texts and short copied passages are recognised too.
 """
 
 from __future__ import annotations
@@ -21,8 +22,8 @@ from landgrid import session
 from landgrid.llm.text_arrays import _BYTE, hash_spans, mix, text_blocks, window_minima
 from landgrid.sources.tables import read_table
 
-GRAM_BYTES = 32
-WINDOW = 97
+GRAM_BYTES = 16
+WINDOW = 16
 _FACTOR = 0x9E3779B97F4A7C15
 
 
