@@ -3,7 +3,7 @@
 The reader looks at every ``=`` and ``:``, takes the name before it and the
 literal behind it, follows names that were given a literal earlier in the
 text, and scores each literal by how sensitive its name is and how random its
-value looks. So ``db_pwd = "x9!kQ..."`` and ``login(auth=KEY)`` after
+value looks. A type between the name and the ``=`` is read as such. So ``db_pwd = "x9!kQ..."`` and ``login(auth=KEY)`` after
 ``KEY = "..."`` are found without a pattern for the value.
 """
 
@@ -31,13 +31,20 @@ LEAST_ASSIGNED, LEAST_ACCESS = 6, 20
 SENSITIVE = {
     "password": 1.0, "passwd": 1.0, "pwd": 1.0, "passphrase": 1.0, "secret": 1.0, "token": 0.9, "apikey": 1.0,
     "credential": 0.9, "credentials": 0.9, "auth": 0.7, "authorization": 0.8, "bearer": 0.9, "private": 0.7,
-    "key": 0.7, "signature": 0.6, "salt": 0.6, "pin": 0.5, "pass": 0.8,
+    "key": 0.7, "privatekey": 1.0, "signature": 0.6, "salt": 0.6, "pin": 0.5, "pass": 0.8,
 }
 PLACEHOLDERS = {"changeme", "example", "password", "redacted", "undefined", "your_password", "placeholder"}
 LEAST_SCORE = 0.5
+#: Literals with spaces are mostly prose, so only names of at least this score make them secrets.
+LEAST_NAME_FOR_PHRASES = 0.8
 
 SEPARATOR = re.compile(r"[=:]+>?")
-NAME = re.compile(r"""([A-Za-z_$][\w.$-]*)(?:["'\]]{0,2})[\x20\t]*$""", re.ASCII)
+NAME = re.compile(r"""([A-Za-z_$][\w.$-]*)(?:\[\d*\]|["'\]]{0,2})[\x20\t]*$""", re.ASCII)
+_TYPE = r"""(?:&(?:'\w+[\x20\t]+)?)?[*?]*(?:\[\d*\])*[A-Za-z_]\w*(?:(?:\.|::)\w+)*(?:\[[^=\n]*\]|<[^=\n]*>|\(\d+\))?[?*]?"""
+#: ``name: type`` or ``name type`` before an ``=``.
+DECLARED = re.compile(
+    rf"""(?<![\w.$-])(?!private\b)([A-Za-z_$][\w.$-]*)(?:["']?[?!]?[\x20\t]*:[\x20\t]*{_TYPE}(?:[\x20\t]*\|[\x20\t]*{_TYPE})*|[\x20\t]+{_TYPE})[\x20\t]*$""", re.ASCII)
+TYPES = {"string", "str", "text", "char", "varchar", "nvarchar", "bytes", "byte", "any", "object"}
 LITERAL = re.compile(r"""[\x20\t]*(?:(["'`])((?:\\.|(?!\1)[^\\\n])*)\1|([^\s"'`,;(){}\[\]]+))""")
 PARTS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+", re.ASCII)
 REFERENCE = re.compile(r"\$?\{?([A-Za-z_$][\w.$-]*)\}?$", re.ASCII)
@@ -56,31 +63,48 @@ def name_score(name: str) -> float:
 
 def value_score(value: str) -> float:
     """0 for words, placeholders and references; up to 1 for long, varied values."""
-    if len(value) < 8 or value.lower() in PLACEHOLDERS or value[0] in "<$%{[" or re.search(r"\s", value):
+    if len(value) < 8 or value.lower() in PLACEHOLDERS or value[0] in "<$%{[":
         return 0.0
     kinds = sum(bool(re.search(p, value)) for p in ("[a-z]", "[A-Z]", "[0-9]", r"[^\w]"))
     entropy = -sum(n / len(value) * math.log2(n / len(value)) for n in Counter(value).values())
     return min(1.0, entropy / 4) * min(1.0, 0.4 + 0.3 * (kinds - 1) + 0.02 * len(value))
 
 
+def is_secret(name: str, value: str) -> bool:
+    named = name_score(name)
+    if named < LEAST_SCORE or named < LEAST_NAME_FOR_PHRASES and re.search(r"\s", value):
+        return False
+    return named * value_score(value) >= LEAST_SCORE
+
+
 def assigned_literals(text: str) -> list[tuple[str, int, int]]:
-    """``(name, start, end)`` of every literal that a name is given, directly or through an earlier name."""
+    """``(name, start, end)`` of every literal that a name is given, directly or through an earlier name.
+
+    In ``name: type = literal`` and ``name type = literal`` the literal belongs to the declared
+    name. It also counts for the word before the ``=``, as in ``note: password = literal``.
+    """
     pairs, constants, at = [], {}, 0
     for separator in SEPARATOR.finditer(text):
         if separator.start() < at:
             continue
-        name = NAME.search(text[max(0, separator.start() - LONGEST_NAME): separator.start()])
+        before = text[max(0, separator.start() - LONGEST_NAME): separator.start()]
         value = LITERAL.match(text, separator.end())
-        if not name or not value:
+        if not value:
             continue
+        name = NAME.search(before)
         start, end = value.span(2 if value[1] else 3)
         earlier = REFERENCE.match(text[start:end]) if end - start <= LONGEST_NAME else None
-        if not value[1] and earlier and earlier[1] in constants:
+        known = not value[1] and earlier and earlier[1] in constants
+        declared = DECLARED.search(before) if separator[0] == "=" and (value[1] or known) else None
+        names = [m[1] for m in (name, declared) if m]
+        if not names:
+            continue
+        if known:
             start, end = constants[earlier[1]]
         elif value[1]:
             at = value.end()
-        constants[name[1]] = start, end
-        pairs.append((name[1], start, end))
+        constants.update((n, (start, end)) for n in names if n.lower() not in TYPES)
+        pairs += [(n, start, end) for n in names]
     return pairs
 
 
@@ -91,7 +115,7 @@ def find_secrets(text: str) -> list[tuple[str, int, int, int]]:
     if "=" in text or ":" in text:
         found += [("assign", *m.span(), m.start(2)) for m in ASSIGN.finditer(text) if len(m[2]) >= LEAST_ASSIGNED]
         known = list(found)
-        literals = {(s, e) for name, s, e in assigned_literals(text) if name_score(name) * value_score(text[s:e]) >= LEAST_SCORE}
+        literals = {(s, e) for name, s, e in assigned_literals(text) if is_secret(name, text[s:e])}
         found += [("literal", s, e, s) for s, e in literals if not any(a <= s and e <= b for _, a, b, _ in known)]
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0]), x[2]))
 
