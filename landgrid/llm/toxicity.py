@@ -1,7 +1,7 @@
 """Toxicity: boosted trees over a few dense features of a text, with calibrated scores.
 
-The lexicon is learnt: word beginnings that many toxic and hardly any other
-labelled documents contain. Digits and signs that stand in for letters are
+The lexicon is learnt: words and word beginnings that many toxic and hardly any
+other labelled documents contain. Digits and signs that stand in for letters are
 read as letters first. The features are how dense such words are and how close
 to a second-person pronoun, and the rates of capitals, loud punctuation and
 disguised words.
@@ -45,13 +45,37 @@ for _sign, _letter in zip(b"013457@$!", b"oieastasi"):
 _IS_LETTER = np.array([chr(b).isalpha() or b >= 128 for b in range(256)])
 _IS_UPPER = np.array([65 <= b <= 90 for b in range(256)])
 _IS_LOUD = np.array([chr(b) in "!?" for b in range(256)])
+_IS_EDGE = np.array([chr(b) in ".,;:!?()[]{}<>\"'*_|-" for b in range(256)])
 
 
 def _stems(block: TextBlock) -> tuple[Words, list[np.ndarray], np.ndarray]:
-    """For each stem length, a hash of every word's beginning; shorter words count whole."""
+    """For each stem length, a hash of every word's beginning, and last a hash of the whole word without punctuation around it.
+
+    Words that differ only behind a common beginning are told apart by the last one.
+    """
     words = find_words(block)
     letters = _LETTER[block.data]
-    return words, [hash_spans(letters, words.starts, np.minimum(words.ends, words.starts + n)) for n in STEM_BYTES], letters
+    stems = [hash_spans(letters, words.starts, np.minimum(words.ends, words.starts + n)) for n in STEM_BYTES]
+    return words, [*stems, hash_spans(letters, *_bare(block.data, words))], letters
+
+
+def _bare(data: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word begins and ends without the punctuation around it; a word of punctuation alone stays as it is."""
+    edge = _IS_EDGE[data]
+    core = np.flatnonzero(~edge)
+    starts, ends = words.starts.copy(), words.ends.copy()
+    dressed = np.flatnonzero(edge[starts] | edge[ends - 1])
+    first, last = np.searchsorted(core, starts[dressed]), np.searchsorted(core, ends[dressed]) - 1
+    some = first <= last
+    starts[dressed[some]], ends[dressed[some]] = core[first[some]], core[last[some]] + 1
+    return starts, ends
+
+
+def _among(values: np.ndarray, lexicon: np.ndarray) -> np.ndarray:
+    """Which values are in the sorted lexicon."""
+    if not len(lexicon):
+        return np.zeros(len(values), bool)
+    return lexicon[np.minimum(np.searchsorted(lexicon, values), len(lexicon) - 1)] == values
 
 
 def _distinct_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -60,12 +84,16 @@ def _distinct_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             words, stems, _ = _stems(block)
             label = np.array(batch.column("label").slice(block.first, len(block)).to_pylist(), np.int32)
             long = words.ends - words.starts >= STEM_BYTES[0]
-            pairs = np.unique(np.column_stack((np.tile(words.text[long], len(stems)).astype(np.uint64), np.concatenate([s[long] for s in stems]))), axis=0)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 1].astype(np.int64)), pa.array(label[pairs[:, 0].astype(int)])], ["stem", "label"])
+            text, stem = np.tile(words.text[long], len(stems)), np.concatenate([s[long] for s in stems])
+            order = np.lexsort((stem, text))
+            text, stem = text[order], stem[order]
+            new = np.ones(len(text), bool)
+            new[1:] = (text[1:] != text[:-1]) | (stem[1:] != stem[:-1])
+            yield pa.RecordBatch.from_arrays([pa.array(stem[new].astype(np.int64)), pa.array(label[text[new]])], ["stem", "label"])
 
 
 def learn_lexicon(sample: DataFrame) -> np.ndarray:
-    """Hashes of at most ``LEXICON_ROWS`` word beginnings that mark toxic texts of the sample."""
+    """Hashes of at most ``LEXICON_ROWS`` words and word beginnings that mark toxic texts of the sample."""
     totals = {r.label: r["count"] for r in sample.groupBy("label").count().collect()}
     if not totals.get(0) or not totals.get(1):
         return np.zeros(0, np.uint64)
@@ -91,7 +119,7 @@ def toxicity_features(spark: SparkSession, lexicon: np.ndarray):
             words, stems, letters = _stems(block)
             hit = np.zeros(len(words.starts), bool)
             for s in stems:
-                hit |= np.isin(s, shared.value)
+                hit |= _among(s, shared.value)
             you = np.isin(hash_spans(letters, words.starts, words.ends), pronouns)
             near = np.concatenate(([0], np.cumsum(you)))
             at = np.arange(len(you))
