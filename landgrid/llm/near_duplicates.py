@@ -10,7 +10,9 @@ signature size, not size times elements.
 
 Equal texts are one node of the graph. Texts that share a band of the
 signature meet in a bucket, where each is compared with one centre, so a
-bucket costs as many comparisons as it has texts.
+bucket costs as many comparisons as it has texts. Buckets whose texts are not
+all linked by then are settled exactly: two texts can only be alike if they
+share one of their rarest shingles, and all that do are compared.
 """
 
 from __future__ import annotations
@@ -117,6 +119,49 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 ["text_key", "shingles"])
 
 
+def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each shingle of each text."""
+    for batch in batches:
+        for at in range(0, len(batch), 500):
+            part = batch.slice(at, 500)
+            sets = [np.frombuffer(x.as_py(), np.int32) for x in part.column("shingles")]
+            sizes = np.array([len(x) for x in sets])
+            owner = pa.array(np.repeat(np.arange(len(sets)), sizes))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate(sets)), part.column("text_key").take(owner), part.column("root").take(owner), pa.array(np.repeat(sizes, sizes).astype(np.int32))],
+                ["shingle", "text_key", "root", "size"])
+
+
+def _open_pairs(members: DataFrame, classes: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """All pairs ``a``, ``b`` of different classes that may be alike, among texts of buckets with several classes.
+
+    Shingles are put in one order for all texts: first those that only one class has, then from
+    rare to frequent. Of two sets with x <= y shingles and a similarity of t or more, at least
+    2t / (1 + t) * x and t * y are common, so the first common one stands among the first
+    x - 2t / (1 + t) * x + 1 of the smaller set and the first y - t * y + 1 of the larger.
+    """
+    rooted = members.join(classes.withColumnRenamed("node", "text_key"), "text_key", "left").select("bucket", "text_key", F.coalesce("root", "text_key").alias("root"))
+    mixed = rooted.groupBy("bucket").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).where("lo < hi").select("bucket")
+    texts = rooted.join(mixed, "bucket").select("text_key", "root").distinct()
+    texts = stored(sets.join(texts, "text_key"), "open")
+    elements = texts.select("text_key", "root", "shingles").mapInArrow(_elements, "shingle int, text_key long, root long, size int")
+    shared = elements.groupBy("shingle").agg(F.count("*").alias("n"), F.min("root").alias("lo"), F.max("root").alias("hi")).where("lo < hi").select("shingle", "n")
+    shared = stored(shared, "shared")
+    own = Window.partitionBy("text_key")
+    place = F.col("size") - F.count("*").over(own) + F.row_number().over(own.orderBy("n", "shingle"))
+    first = lambda part: F.col("size") - F.ceil(F.col("size") * part - 1e-6) + 1
+    leading = elements.join(shared, "shingle").withColumn("place", place).where(F.col("place") <= first(threshold))
+    leading = stored(leading.select("shingle", "text_key", "root", "size", "place", (F.col("place") <= first(2 * threshold / (1 + threshold))).alias("early")), "leading")
+    a, b = leading.where("early").alias("a"), leading.alias("b")
+    alike = (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.root") != F.col("b.root")) & (F.col("a.size") <= F.col("b.size")) & (
+        F.col("a.size") >= F.col("b.size") * threshold - 1e-6)
+    # From their first common shingle on, both sets must still have room for all that they need in common.
+    room = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place")) + 1
+    alike &= room >= (F.col("a.size") + F.col("b.size")) * (threshold / (1 + threshold)) - 1e-6
+    pairs = a.join(b, alike).select(F.col("a.text_key").alias("a"), F.col("b.text_key").alias("b"))
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
 def _alike(threshold: float):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -163,6 +208,12 @@ def near_duplicate_classes(documents: DataFrame, threshold: float = SIMILARITY)
     # centre drawn anew for each bucket then finds links between texts that are not close to it.
     busy = members.groupBy("text_key").agg(F.sum("n").alias("rank"))
     drawn = F.xxhash64("bucket", "text_key")
+
+    def alike(pairs: DataFrame) -> DataFrame:
+        for side in ("a", "b"):
+            pairs = pairs.join(sets.select(F.col("text_key").alias(side), F.col("shingles").alias(f"shingles_{side}")), side)
+        return stored(pairs.select("a", "b", "shingles_a", "shingles_b").mapInArrow(_alike(threshold), "a long, b long"), "links")
+
     links, classes = None, None
     for ranked in (members.join(busy, "text_key"), members.withColumn("rank", drawn)):
         centres = ranked.groupBy("bucket").agg(F.max(F.struct("rank", "text_key")).alias("top")).select("bucket", F.col("top.text_key").alias("b"))
@@ -171,11 +222,10 @@ def near_duplicate_classes(documents: DataFrame, threshold: float = SIMILARITY)
             for side in ("a", "b"):
                 pairs = pairs.join(classes.select(F.col("node").alias(side), F.col("root").alias(f"{side}_root")), side, "left")
             pairs = pairs.where("coalesce(a_root, a) != coalesce(b_root, b)").select("a", "b")
-        for side in ("a", "b"):
-            pairs = pairs.join(sets.select(F.col("text_key").alias(side), F.col("shingles").alias(f"shingles_{side}")), side)
-        found = stored(pairs.select("a", "b", "shingles_a", "shingles_b").mapInArrow(_alike(threshold), "a long, b long"), "links")
+        found = alike(pairs)
         links = found if links is None else links.unionByName(found)
         classes = connected_components(links)
+    classes = connected_components(links.unionByName(alike(_open_pairs(members, classes, sets, threshold))))
 
     rows = signed.select("doc_id", "text_key").join(classes.withColumnRenamed("node", "text_key"), "text_key", "left")
     rows = rows.select("doc_id", "text_key", F.coalesce("root", "text_key").alias("class_key"))
