@@ -5,7 +5,10 @@ words is least within a window of ``ANCHOR_WINDOW`` places. The choice depends
 on the words alone, so a passage of ``MIN_WORDS`` words has an anchor at the
 same word in every document. The retained suffixes of all documents are sorted
 by their beginnings, neighbours with an equal beginning are lined up, and the
-match is extended left and right over the whole texts.
+match is extended left and right over the whole texts. Where more than two
+suffixes have an equal beginning but go on differently, neighbours need not
+share a whole passage, so every run of ``MIN_WORDS`` words around the anchor is
+sorted with them.
 """
 
 from __future__ import annotations
@@ -27,8 +30,12 @@ MIN_WORDS = 50
 ANCHOR_WINDOW = 16
 
 
-def _anchors(min_words: int):
-    """Retained suffixes: hashes of their first words and of ``min_words`` words (0 near the end), and where they begin."""
+def _anchors(min_words: int, around: bool = False):
+    """Retained suffixes: hashes of their first words and of ``min_words`` words (0 near the end), and where they begin.
+
+    ``around`` adds the hashes of all runs of ``min_words`` words that hold the first words, the
+    i-th of which begins i words before the suffix; 0 stands for runs beyond the text.
+    """
     prefix = min_words - ANCHOR_WINDOW + 1
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -42,10 +49,13 @@ def _anchors(min_words: int):
                 longer[more[0]] = more[1]
                 at = starts[kept]
                 text = words.text[at]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(grams[kept].view(np.int64)), pa.array((longer[at] >> np.uint64(33)).astype(np.int32)),
-                     batch.column("doc_id").slice(block.first, len(block)).take(pa.array(text)), pa.array((at - words.first[text]).astype(np.int32))],
-                    ["prefix", "longer", "doc_id", "word"])
+                columns = [pa.array(grams[kept].view(np.int64)), pa.array((longer[at] >> np.uint64(33)).astype(np.int32)),
+                           batch.column("doc_id").slice(block.first, len(block)).take(pa.array(text)), pa.array((at - words.first[text]).astype(np.int32))]
+                if around:
+                    begin = at[:, None] - np.arange(ANCHOR_WINDOW)
+                    runs = np.where(begin >= words.first[text][:, None], longer[np.maximum(begin, 0)] if len(at) else 0, np.uint64(0))
+                    columns.append(pa.ListArray.from_arrays(np.arange(len(at) + 1, dtype=np.int32) * ANCHOR_WINDOW, runs.astype(np.uint64).ravel().view(np.int64)))
+                yield pa.RecordBatch.from_arrays(columns, ["prefix", "longer", "doc_id", "word", "runs"][: len(columns)])
     return find
 
 
@@ -125,6 +135,14 @@ def repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -> DataF
     session.ship_package(spark)
     texts = documents.where("doc_id is not null and text is not null").select("doc_id", "text")
     suffixes = stored(texts.mapInArrow(_anchors(min_words), "prefix long, longer int, doc_id long, word int"), "suffixes")
+    mixed = suffixes.groupBy("prefix").agg(
+        F.count("*").alias("n"), F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.min("longer").alias("lo"), F.max("longer").alias("hi"))
+    mixed = stored(mixed.where("n > 2 and first < last and (lo < hi or lo = 0)").select("prefix"), "mixed")
+    around, _ = split_by_keys(
+        texts.mapInArrow(_anchors(min_words, around=True), "prefix long, longer int, doc_id long, word int, runs array<long>"), F.col("prefix"), mixed)
+    runs = around.join(mixed, "prefix", "left_semi").select("doc_id", "word", F.posexplode("runs").alias("before", "run")).where("run != 0")
+    runs = runs.select(F.col("run").alias("prefix"), F.lit(0).alias("longer"), "doc_id", (F.col("word") - F.col("before")).alias("word"))
+    suffixes = suffixes.unionByName(stored(runs, "runs"))
     order = ["prefix", "longer", "doc_id", "word"]
     names = "a long, b long, shift long, part long, side long, prefix long, word long"
     pairs = stored(suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_neighbours, names), "neighbours")
