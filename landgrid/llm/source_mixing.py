@@ -97,18 +97,22 @@ def mix_sources(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: flo
     The same rows give the same copies. Rows without words get no copies.
     Repeated ids are separate rows; a null id is an id like any other.
     """
-    sizes = stored(sizes.select("id", "source", F.col("size").cast("long")), "sizes")
+    # Equal rows are numbered from their count, so that they spread over the rounding groups; the first has a null.
+    equal = sizes.select("id", "source", F.col("size").cast("long")).groupBy("id", "source", "size").agg(F.count("*").alias("n"))
+    dealt = equal.withColumn("base", F.explode(F.expr("sequence(0L, n - 1, 4096L)")))
+    dealt = dealt.withColumn("turn", F.explode(F.expr("sequence(base, least(base + 4095, n - 1))")))
+    sizes = stored(dealt.select("id", "source", "size", F.expr("nullif(turn, 0L)").alias("turn")), "sizes")
     targets = stored(source_targets(sizes, weights, share, most), "targets")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     groups = F.greatest(F.ceil(F.col("n_rows") / GROUP_ROWS), F.lit(1))
     rows = sizes.alias("s").join(targets.alias("t"), F.col("s.source").eqNullSafe(F.col("t.source"))).select(
         "id", "size", "number", F.floor(rate).alias("whole"), (rate - F.floor(rate)).alias("part"),
-        F.pmod(F.xxhash64(F.lit(SEED), "id", "size"), groups).alias("group"))
+        F.pmod(F.xxhash64(F.lit(SEED), "id", "size", "turn"), groups).alias("group"), "turn")
 
     fractional = (F.col("part") > 0) & (F.col("size") > 0)
     done = [rows.where(~fractional).select("id", "size", "number", F.lit(0).alias("copy"))]
     level = rows.where(fractional).select("number", "group", F.struct(
-        _dice(F.lit(SEED + 1), "id", "size").alias("dice"), "id", F.col("size").cast("double").alias("size"), "part").alias("doc"))
+        _dice(F.lit(SEED + 1), "id", "size", "turn").alias("dice"), "id", F.col("size").cast("double").alias("size"), "part").alias("doc"))
     kind = level.schema["doc"].dataType.simpleString()
     start = F.struct(F.lit(None).cast(kind).alias("open"), F.array().cast(f"array<struct<id:{rows.schema['id'].dataType.simpleString()},size:double,copy:int>>").alias("done"))
     left = targets.agg(F.max("n_rows")).first()[0] or 0
