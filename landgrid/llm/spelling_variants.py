@@ -4,11 +4,9 @@ One inserted or deleted letter moves a word's vector of letter counts by a squar
 one replaced letter by 2. Matrix products of blocks of such vectors give the squared distances of all
 words in two blocks at once; the few pairs at a distance of 1 or 2 are verified letter by letter.
 
-Only blocks that can hold such pairs meet. Letters are dealt into ``LETTER_GROUPS`` groups, and a block
-holds the words with equal numbers of letters of each group, so all of one length. From a word,
-one edit leads to its own block, to those with one letter more or less in one group, or to those with
-one letter moved between two groups. Every word visits half of them, the other half visits it.
-A crowded block is cut into tiles, and each two tiles are compared in a step of their own.
+A block holds the words of two adjacent lengths that begin, or end, with the same half: one edit
+leaves the first or the last half of a word as it is. So a word is in four blocks, however many words there are.
+A crowded block is cut into parts, and each two parts are compared in a tile of their own.
 """
 
 from __future__ import annotations
@@ -23,14 +21,12 @@ from pyspark.sql import functions as F
 
 from landgrid import session
 from landgrid.llm.storage import stored
-from landgrid.llm.text_arrays import mix
 
 LEAST_LETTERS = 7
 LEAST_COUNT = 2
 #: A word counts as a variant of one that is this many times as frequent.
 FREQUENCY_RATIO = 10
 
-LETTER_GROUPS = 7
 TILE_WORDS = 4096
 
 #: A run of letters of the Latin-1 range, times and division sign included.
@@ -38,14 +34,7 @@ LETTERS = r"[A-Za-zÀ-ÿ]"
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _COLUMNS = 64
-_STEP = mix(np.arange(1, LETTER_GROUPS + 1, dtype=np.uint64))
-#: From a word's block to all that it visits: its own, those with a letter less, and half of those with one moved.
-_MOVES = np.concatenate((
-    np.zeros(LETTER_GROUPS + 1, np.uint64) - np.concatenate((np.zeros(1, np.uint64), _STEP)),
-    (_STEP[:, None] - _STEP)[np.tril_indices(LETTER_GROUPS, -1)]))
-#: A word stands for itself in its block, and is compared there with words of the same block and with visitors.
-STANDS, SAME_BLOCK, VISITS = 0, 1, 2
-_GRAM_CELLS = 1 << 22
+_GRAM_ROWS, _GRAM_CELLS = 128, 1 << 22
 
 
 def lower(text: Column) -> Column:
@@ -65,24 +54,6 @@ def _letters(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return codes, np.repeat(np.arange(len(words)), pc.utf8_length(words).to_numpy())
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        codes, owner = _letters(batch.column("word"))
-        block = np.zeros(len(batch), np.uint64)
-        np.add.at(block, owner, _STEP[codes % LETTER_GROUPS])
-        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(block.view(np.int64))], [*batch.schema.names, "block"])
-
-
-def _visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each row once for every block it visits."""
-    roles = np.where(_MOVES == 0, SAME_BLOCK, VISITS).astype(np.int32)
-    for batch in batches:
-        visited = batch.column("block").to_numpy().view(np.uint64)[:, None] + _MOVES
-        more = batch.take(pa.array(np.repeat(np.arange(len(batch)), len(_MOVES)))).drop_columns(["block"])
-        yield pa.RecordBatch.from_arrays(
-            [*more.columns, pa.array(visited.ravel().view(np.int64)), pa.array(np.tile(roles, len(batch)))], [*more.schema.names, "block", "role"])
-
-
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Batches sorted by ``tile``, cut so that no tile is in two batches."""
     held = []
@@ -105,58 +76,69 @@ def one_edit_apart(a: str, b: str) -> bool:
     if len(a) > len(b):
         a, b = b, a
     i = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), len(a))
-    return a[i + 1:] == b[i + 1:] and a != b if len(a) == len(b) else a[i:] == b[i + 1:]
+    return i < len(a) and a[i + 1:] == b[i + 1:] if len(a) == len(b) else a[i:] == b[i + 1:]
+
+
+def _close_counts(tile: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All two rows of one tile whose letter counts are at a squared distance of two or less."""
+    edges = np.concatenate((np.flatnonzero(tile[1:] != tile[:-1]) + 1, [len(tile)]))
+    length = (counts * counts).sum(axis=1)
+    left, right, start = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], 0
+    while start < len(tile):  # small tiles go through one product together
+        end = edges[np.searchsorted(edges, start + 1):][0] if edges[-1] > start + _GRAM_ROWS else edges[-1]
+        end = max(end, edges[max(0, np.searchsorted(edges, start + _GRAM_ROWS, side="right") - 1)])
+        step = max(1, _GRAM_CELLS // (end - start))
+        for at in range(start, end, step):
+            rows = slice(at, min(at + step, end))
+            distance = length[rows, None] + length[start:end] - 2 * (counts[rows] @ counts[start:end].T)
+            i, j = np.nonzero(distance <= 2)
+            i, j = i + at, j + start
+            same = (i < j) & (tile[i] == tile[j])
+            left.append(i[same])
+            right.append(j[same])
+        start = end
+    return np.concatenate(left), np.concatenate(right)
 
 
 def _near_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every pair of near words that meet in a tile, in both directions."""
     for batch in _whole_tiles(batches):
-        words, n = batch.column("word"), batch.column("n").to_numpy()
-        tile, role = batch.column("tile").to_numpy(), batch.column("role").to_numpy()
+        tile = batch.column("tile").to_numpy()
+        again = np.concatenate(([False], tile[1:] == tile[:-1], [False]))
+        batch = batch.filter(pa.array(again[1:] | again[:-1]))
+        words, tile, part, length, at_end = batch.column("word"), *(batch.column(c).to_numpy(zero_copy_only=False) for c in ("tile", "part", "length", "at_end"))
         codes, owner = _letters(words)
-        letters = np.searchsorted(owner, np.arange(len(words) + 1))
-        edges = np.concatenate(([0], np.flatnonzero(tile[1:] != tile[:-1]) + 1, [len(tile)]))
-        standing = np.add.reduceat(role == STANDS, edges[:-1])
-        left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        for a, b, k in zip(edges[:-1], edges[1:], standing):
-            if k == 0 or k == b - a:
-                continue
-            span = slice(letters[a], letters[b])
-            counts = np.bincount((owner[span] - a) * _COLUMNS + codes[span] % _COLUMNS, minlength=(b - a) * _COLUMNS).reshape(-1, _COLUMNS)
-            length = (counts * counts).sum(axis=1)
-            exact = np.float32 if length.max() < 1 << 22 else np.float64
-            counts, length = counts.astype(exact), length.astype(exact)
-            for at in range(k, b - a, max(1, _GRAM_CELLS // k)):
-                others = slice(at, at + max(1, _GRAM_CELLS // k))
-                distance = length[:k, None] + length[others] - 2 * (counts[:k] @ counts[others].T)
-                i, j = np.nonzero(distance <= 2)
-                left.append(i + a)
-                right.append(j + a + at)
-        i, j = np.concatenate(left), np.concatenate(right)
-        near = np.array([one_edit_apart(x, y) for x, y in zip(words.take(pa.array(i)).to_pylist(), words.take(pa.array(j)).to_pylist())], bool)
+        counts = np.bincount(owner * _COLUMNS + codes % _COLUMNS, minlength=len(words) * _COLUMNS).reshape(-1, _COLUMNS)
+        i, j = _close_counts(tile, counts.astype(np.float32 if counts.max(initial=0) < 256 else np.float64))
+        # Two words may share several blocks; they count in that of the shorter one's length, and at the end only if they begin differently.
+        letters = np.bincount(owner, minlength=len(words))
+        mine = ((part[i] != part[j]) | (part[i] < 0)) & (np.minimum(letters[i], letters[j]) == length[i])
+        i, j = i[mine], j[mine]
+        halves = np.where(at_end[i], length[i] // 2, 0).tolist()
+        pairs = zip(words.take(pa.array(i)).to_pylist(), words.take(pa.array(j)).to_pylist(), halves)
+        near = np.fromiter((not (half and a[:half] == b[:half]) and one_edit_apart(a, b) for a, b, half in pairs), bool, len(i))
         i, j = i[near], j[near]
-        # Two words of one block meet twice, each standing once; a visitor meets a word only here.
-        back = role[j] == VISITS
-        i, j = np.concatenate((i, j[back])), np.concatenate((j, i[back]))
-        yield pa.RecordBatch.from_arrays([words.take(pa.array(i)), words.take(pa.array(j)), pa.array(n[j])], ["word", "near", "near_n"])
+        i, j = pa.array(np.concatenate((i, j))), pa.array(np.concatenate((j, i)))
+        yield pa.RecordBatch.from_arrays([words.take(i), words.take(j), batch.column("n").take(j)], ["word", "near", "near_n"])
 
 
 def near_words(counted: DataFrame, tile_words: int = TILE_WORDS) -> DataFrame:
     """``word``, ``near`` and ``near_n`` for each two of the distinct words in ``counted`` (``word``, ``n``) that one edit separates."""
     session.ship_package(counted.sparkSession)
-    words = stored(counted.select("word", "n").mapInArrow(_blocks, "word string, n long, block long"), "words")
-    visits = "{}n long, block long, role int"
-    found = words.groupBy("block").agg(F.count("*").alias("n"))
-    guests = found.select("n", "block").mapInArrow(_visits, visits.format("")).groupBy("block").agg(F.sum("n").alias("guests"))
-    tiles = found.join(guests, "block").select("block", F.ceil(F.greatest("n", "guests") / tile_words).cast("int").alias("tiles"))
-    tiles = stored(tiles, "tiles")
-
-    own = F.pmod(F.xxhash64("word"), F.col("tiles")).cast("int")
-    others = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
-    stand = words.withColumn("role", F.lit(STANDS)).join(tiles, "block").select("word", "n", "role", "block", own.alias("row"), others.alias("column"))
-    visit = words.mapInArrow(_visits, visits.format("word string, ")).join(tiles, "block").select("word", "n", "role", "block", others.alias("row"), own.alias("column"))
-    placed = stand.unionByName(visit).select("word", "n", "role", F.xxhash64("block", "row", "column").alias("tile"))
-    return placed.repartition("tile").sortWithinPartitions("tile", "role").mapInArrow(_near_pairs, "word string, near string, near_n long")
+    length, half = F.length("word"), F.floor(F.col("length") / 2).cast("int")
+    placed = counted.select("word", "n", F.explode(F.array(length, length - 1)).alias("length"))
+    placed = placed.select("*", F.explode(F.array(F.lit(False), F.lit(True))).alias("at_end"))
+    kept = F.when(F.col("at_end"), F.col("word").substr(F.length("word") - half + 1, half)).otherwise(F.col("word").substr(F.lit(1), half))
+    placed = placed.withColumn("block", F.xxhash64("length", "at_end", kept))
+
+    crowded = placed.groupBy("block").agg(F.count("*").alias("size")).where(F.col("size") > tile_words)
+    crowded = stored(crowded.select("block", F.ceil(F.col("size") / tile_words).cast("int").alias("parts")), "crowded-blocks")
+    # A word of part p goes to the tiles of p with every part, its own included.
+    part, other = F.coalesce(F.pmod(F.xxhash64("word"), F.col("parts")).cast("int"), F.lit(0)), F.explode(F.expr("sequence(0, coalesce(parts, 1) - 1)"))
+    tiles = placed.join(crowded, "block", "left").select("*", part.alias("own"), other.alias("other")).select(
+        "word", "n", "length", "at_end", F.when(F.col("own") != F.col("other"), F.col("own")).otherwise(-1).alias("part"),
+        F.xxhash64("block", F.least("own", "other"), F.greatest("own", "other")).alias("tile"))
+    return tiles.repartition("tile").sortWithinPartitions("tile").mapInArrow(_near_pairs, "word string, near string, near_n long")
 
 
 def spelling_forms(words: DataFrame, least_letters: int = LEAST_LETTERS, least_count: int = LEAST_COUNT, ratio: int = FREQUENCY_RATIO,
