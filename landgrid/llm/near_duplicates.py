@@ -132,6 +132,17 @@ def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["shingle", "text_key", "root", "size"])
 
 
+def outside_largest_class(rows: DataFrame) -> DataFrame:
+    """Rows (``shingle``, ``root``, ...) that do not belong to the class with most rows of their shingle.
+
+    Of two rows of different classes at least one is among them, so joining them with all rows of their
+    shingle finds every such pair, and texts of a class with very many versions never meet each other.
+    """
+    classes = rows.groupBy("shingle", "root").agg(F.count("*").alias("n"))
+    largest = classes.groupBy("shingle").agg(F.max(F.struct("n", "root")).alias("top")).select("shingle", F.col("top.root").alias("largest"))
+    return rows.join(largest, "shingle").where("root != largest").drop("largest")
+
+
 def _open_pairs(members: DataFrame, classes: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """All pairs ``a``, ``b`` of different classes that may be alike, among texts of buckets with several classes.
 
@@ -152,9 +163,10 @@ def _open_pairs(members: DataFrame, classes: DataFrame, sets: DataFrame, thresho
     first = lambda part: F.col("size") - F.ceil(F.col("size") * part - 1e-6) + 1
     leading = elements.join(shared, "shingle").withColumn("place", place).where(F.col("place") <= first(threshold))
     leading = stored(leading.select("shingle", "text_key", "root", "size", "place", (F.col("place") <= first(2 * threshold / (1 + threshold))).alias("early")), "leading")
-    a, b = leading.where("early").alias("a"), leading.alias("b")
-    alike = (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.root") != F.col("b.root")) & (F.col("a.size") <= F.col("b.size")) & (
-        F.col("a.size") >= F.col("b.size") * threshold - 1e-6)
+    a, b = stored(outside_largest_class(leading), "outside").alias("a"), leading.alias("b")
+    smaller_early = ((F.col("a.size") <= F.col("b.size")) & F.col("a.early")) | ((F.col("a.size") >= F.col("b.size")) & F.col("b.early"))
+    alike = (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.root") != F.col("b.root")) & smaller_early & (
+        F.least("a.size", "b.size") >= F.greatest("a.size", "b.size") * threshold - 1e-6)
     # From their first common shingle on, both sets must still have room for all that they need in common.
     room = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place")) + 1
     alike &= room >= (F.col("a.size") + F.col("b.size")) * (threshold / (1 + threshold)) - 1e-6

@@ -78,7 +78,8 @@ def _pair(state: Column, new: Column) -> Column:
         empty_new, fill_old = new["size"] * new["part"], old["size"] * (1 - old["part"])
         forth, back = flow["forth"], flow["back"]
         return (
-            F.when(new["dice"] * (forth + back) < back,
+            # A draw of its own: the order of the group already follows from the dice.
+            F.when(_dice(F.lit(SEED + 3), old["dice"], new["dice"]) * (forth + back) < back,
                    F.when(empty_old <= fill_new, result(settled(old, 0), changed(new, new["part"] + forth / new["size"])))
                    .otherwise(result(settled(new, 1), changed(old, old["part"] - forth / old["size"]))))
             .otherwise(F.when(empty_new <= fill_old, result(settled(new, 0), changed(old, old["part"] + back / old["size"])))
