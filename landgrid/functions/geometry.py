@@ -388,3 +388,34 @@ def shape_within(building: pa.Array, parcel: pa.Array) -> pa.Array:
             _flat(building.slice(start, stop - start)), _flat(parcel.slice(start, stop - start)))
         start = stop
     return pa.array(out, type=pa.bool_())
+
+
+def _overlay(measure: str, first: pa.Array, second: pa.Array) -> np.ndarray:
+    """A measure of ``overlay`` for all rows, some thousand points at a time."""
+    from landgrid.functions import overlay
+
+    first, second = (c.combine_chunks() if isinstance(c, pa.ChunkedArray) else c for c in (first, second))
+    points = np.cumsum(_points_per_row(_flat(first)) + _points_per_row(_flat(second)) + 1) if len(first) else np.zeros(0)
+    cuts = np.flatnonzero(np.diff(points // OVERLAY_POINTS, prepend=0, append=np.inf))
+    found, start = [np.zeros(0)], 0
+    for end in np.minimum(cuts + 1, len(first)):
+        if end > start:
+            found.append(getattr(overlay, measure)(_flat(first.slice(start, end - start)), _flat(second.slice(start, end - start))))
+            start = end
+    return np.concatenate(found)
+
+
+# Points of both shapes that are measured together.
+OVERLAY_POINTS = 20_000
+
+
+@arrow_udf(DoubleType())
+def shared_area(first: pa.Array, second: pa.Array) -> pa.Array:
+    """Planar area that two shapes have in common; 0 for null and empty shapes."""
+    return pa.array(_overlay("shared_areas", first, second))
+
+
+@arrow_udf(DoubleType())
+def shape_distance(first: pa.Array, second: pa.Array) -> pa.Array:
+    """Shortest planar distance between two shapes, 0 if they touch or overlap; null for null and empty shapes."""
+    return pa.array(_overlay("distances", first, second), from_pandas=True)
