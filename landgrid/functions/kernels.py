@@ -221,6 +221,49 @@ def decode_wkb(data: bytes) -> tuple[int, list[list[np.ndarray]]]:
     return gtype, polygons
 
 
+#: Geometry types of the standard by their WKB code.
+WKB_TYPES = {1: "Point", 2: "LineString", 3: "Polygon", 4: "MultiPoint", 5: "MultiLineString", 6: "MultiPolygon", 7: "GeometryCollection"}
+
+
+def describe_wkb(data: bytes) -> tuple[str, np.ndarray]:
+    """Type name and all points of a planar WKB geometry of any type; the points of an empty one have no rows."""
+    buf, points = memoryview(data), []
+
+    def count(pos: int, end: str) -> tuple[int, int]:
+        if pos + 4 > len(buf):
+            raise WkbError("truncated count")
+        return struct.unpack_from(end + "I", buf, pos)[0], pos + 4
+
+    def coordinates(pos: int, end: str, n: int) -> int:
+        if pos + 16 * n > len(buf):
+            raise WkbError("truncated coordinates")
+        points.append(np.frombuffer(buf, end + "f8", 2 * n, pos).reshape(n, 2))
+        return pos + 16 * n
+
+    def geometry(pos: int) -> tuple[int, int]:
+        end, kind, pos = _read_header(buf, pos)
+        if kind not in WKB_TYPES:
+            raise WkbError(f"unknown geometry type {kind}")
+        if kind == 1:
+            return kind, coordinates(pos, end, 1)
+        n, pos = count(pos, end)
+        if kind == 2:
+            return kind, coordinates(pos, end, n)
+        for _ in range(n):
+            if kind == WKB_POLYGON:
+                size, pos = count(pos, end)
+                pos = coordinates(pos, end, size)
+            else:
+                _, pos = geometry(pos)
+        return kind, pos
+
+    kind, pos = geometry(0)
+    if pos != len(buf):
+        raise WkbError("trailing bytes")
+    found = np.concatenate(points) if points else np.empty((0, 2))
+    return WKB_TYPES[kind], found[~np.isnan(found).any(axis=1)]  # an empty point has no numbers
+
+
 def format_number(value: float) -> str:
     """Shortest plain decimal that reads back to the same double, no '.0'."""
     text = np.format_float_positional(value, unique=True, trim="-")
