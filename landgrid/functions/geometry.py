@@ -25,20 +25,13 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from landgrid.functions import kernels
+from landgrid.functions import kernels, projections
 
 POINT_TYPE = StructType([StructField("x", DoubleType()), StructField("y", DoubleType())])
 SHAPE_TYPE = ArrayType(ArrayType(ArrayType(POINT_TYPE)))
 
-# Central meridian in degrees of every UTM zone, by EPSG code: ETRS89 zones 28N
-# to 38N, and WGS84 zones 1 to 60, north and south.
-UTM_CENTRAL_MERIDIANS = {
-    first + zone: 6.0 * zone - 183.0
-    for first, zones in ((25800, range(28, 39)), (32600, range(1, 61)), (32700, range(1, 61))) for zone in zones
-}
-# Northings of southern zones count from this value at the equator.
-SOUTHERN_ZONES, SOUTHERN_NORTHING = range(32701, 32761), 10_000_000.0
-WGS84_SRID = 4326
+# EPSG codes of the coordinate systems that shapes can be reprojected from.
+SUPPORTED_SRIDS = tuple(projections.TO_DEGREES)
 
 
 # ---------------------------------------------------------------------------
@@ -102,6 +95,8 @@ def is_empty_shape(shape: Column) -> Column:
 
 def _unnest(lists: pa.Array) -> tuple[np.ndarray, pa.Array]:
     """Zero-based offsets of a list array and exactly the child values they cover."""
+    if not len(lists):  # an array without lists may lack even its first offset
+        return np.zeros(1, np.int64), lists.values.slice(0, 0)
     off = lists.offsets.to_numpy().astype(np.int64)
     child = lists.values.slice(int(off[0]), int(off[-1] - off[0]))
     return off - off[0], child
@@ -156,39 +151,22 @@ def shapes_to_arrow(shapes: list) -> pa.Array:
 
 @arrow_udf(SHAPE_TYPE)
 def _reproject_batch(shape: pa.Array, srid: pa.Array) -> pa.Array:
-    """Every vertex from its UTM zone (by EPSG code) to lon/lat degrees.
+    """Every vertex from its system (by EPSG code) to lon/lat degrees.
 
     Keeps the nesting and point counts; rows with an unsupported or null
     code come back null, and EPSG:4326 passes through unchanged.
     """
     arr, poly_off, ring_off, pt_off, xs, ys = _levels(shape)
-    codes = srid.to_numpy(zero_copy_only=False)
-    codes = np.where(pc.is_null(srid).to_numpy(zero_copy_only=False), -1, codes).astype(np.int64)
-    # Map each point to its row to pick the zone.
-    n_points_per_ring = np.diff(pt_off)
-    n_rings_per_poly = np.diff(ring_off)
-    n_polys_per_row = np.diff(poly_off)
-    ring_poly = np.repeat(np.arange(n_rings_per_poly.shape[0]), n_rings_per_poly)
-    poly_row = np.repeat(np.arange(n_polys_per_row.shape[0]), n_polys_per_row)
-    point_ring = np.repeat(np.arange(n_points_per_ring.shape[0]), n_points_per_ring)
-    xs = xs[:pt_off[-1]]
-    ys = ys[:pt_off[-1]]
-    point_row = poly_row[ring_poly[point_ring]] if point_ring.shape[0] else np.empty(0, dtype=np.int64)
-    row_code = codes[point_row] if point_row.shape[0] else np.empty(0, dtype=np.int64)
-    meridian = np.full(row_code.shape[0], np.nan)
-    for code in np.unique(row_code):
-        meridian[row_code == code] = UTM_CENTRAL_MERIDIANS.get(int(code), np.nan)
-    south = np.isin(row_code, SOUTHERN_ZONES) * SOUTHERN_NORTHING
-    lon, lat = kernels.utm_to_lonlat(xs, ys - south, np.nan_to_num(meridian))
-    passthrough = row_code == WGS84_SRID
-    lon = np.where(passthrough, xs, lon)
-    lat = np.where(passthrough, ys, lat)
+    codes = np.where(pc.is_null(srid).to_numpy(zero_copy_only=False), -1, srid.to_numpy(zero_copy_only=False)).astype(np.int64)
+    point_code = np.repeat(codes, np.diff(pt_off[ring_off[poly_off]]))
+    lon, lat = np.full(len(xs), np.nan), np.full(len(xs), np.nan)
+    for code in np.intersect1d(codes, SUPPORTED_SRIDS):
+        mine = point_code == code
+        lon[mine], lat[mine] = projections.TO_DEGREES[int(code)](xs[mine], ys[mine])
     pts = pa.StructArray.from_arrays([pa.array(lon), pa.array(lat)], names=["x", "y"])
     ring_arr = pa.ListArray.from_arrays(pa.array(pt_off, type=pa.int32()), pts)
     poly_arr = pa.ListArray.from_arrays(pa.array(ring_off, type=pa.int32()), ring_arr)
-    row_ok = arr.is_valid().to_numpy(zero_copy_only=False) & (
-        np.isin(codes, list(UTM_CENTRAL_MERIDIANS)) | (codes == WGS84_SRID)
-    )
+    row_ok = arr.is_valid().to_numpy(zero_copy_only=False) & np.isin(codes, SUPPORTED_SRIDS)
     row_offsets = pa.array(poly_off, type=pa.int32())
     return pa.ListArray.from_arrays(row_offsets, poly_arr, mask=pa.array(~row_ok))
 

@@ -79,11 +79,13 @@ def utm_to_lonlat(
     false_northing: float = 0.0,
     a: float = GRS80_A,
     inv_f: float = GRS80_INV_F,
+    scale: float = UTM_K0,
+    false_easting: float = UTM_FALSE_EASTING,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Inverse UTM: metres to (longitude, latitude) in degrees."""
+    """Inverse transverse Mercator, UTM by default: metres to (longitude, latitude) in degrees."""
     big_a, beta, _, e = _series_constants(a, inv_f)
-    xi_p = (np.asarray(northing, dtype=np.float64) - false_northing) / (UTM_K0 * big_a)
-    eta_p = (np.asarray(easting, dtype=np.float64) - UTM_FALSE_EASTING) / (UTM_K0 * big_a)
+    xi_p = (np.asarray(northing, dtype=np.float64) - false_northing) / (scale * big_a)
+    eta_p = (np.asarray(easting, dtype=np.float64) - false_easting) / (scale * big_a)
     xi = xi_p.copy()
     eta = eta_p.copy()
     for j, b in enumerate(beta, start=1):

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from landgrid.functions.dates import parse_layer_date, unreadable_date
 from landgrid import session
-from landgrid.functions.geometry import UTM_CENTRAL_MERIDIANS, WGS84_SRID, reproject_to_wgs84, shape_area
+from landgrid.functions.geometry import SUPPORTED_SRIDS, reproject_to_wgs84, shape_area
 from landgrid.schemas import BUILDING_LAYER, PARCEL_LAYER
 from landgrid.sources import archives
 from landgrid.sources.tables import read_table
@@ -79,7 +79,7 @@ def layer_rejects(buildings: DataFrame, parcels: DataFrame) -> DataFrame:
     """Layers without a CRS, or with one that prepare cannot reproject, and sources that lack one of the two layers."""
     def crs(df: DataFrame, layer: str) -> DataFrame:
         return (
-            df.where(F.col("srid").isNull() | ~F.col("srid").isin(*UTM_CENTRAL_MERIDIANS, WGS84_SRID))
+            df.where(F.col("srid").isNull() | ~F.col("srid").isin(*SUPPORTED_SRIDS))
             .select(F.lit("layer").alias("level"), F.col("source_id").alias("subject"), F.lit(layer).alias("layer"),
                     F.when(F.col("srid").isNull(), "missing_crs").otherwise("unsupported_crs").alias("reason")).distinct()
         )
@@ -96,8 +96,12 @@ def layer_rejects(buildings: DataFrame, parcels: DataFrame) -> DataFrame:
 
 
 def bad_input_rejects(listing: DataFrame, buildings: DataFrame, parcels: DataFrame) -> DataFrame:
-    """Every archive, member and layer that ingest and prepare skip, with a reason."""
-    return archives.member_rejects(listing).unionByName(layer_rejects(buildings, parcels)).distinct()
+    """Every archive, member and layer that ingest and prepare skip for what is missing or broken, with a reason.
+
+    Layers that are whole but in a coordinate system without support are only in the report of prepare.
+    """
+    broken = layer_rejects(buildings, parcels).where("reason != 'unsupported_crs'")
+    return archives.member_rejects(listing).unionByName(broken).distinct()
 
 
 # ---------------------------------------------------------------------------
@@ -105,21 +109,27 @@ def bad_input_rejects(listing: DataFrame, buildings: DataFrame, parcels: DataFra
 # ---------------------------------------------------------------------------
 
 
-def reproject_building_layer(buildings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Every vertex to EPSG:4326 for rows in ETRS89 / UTM zone 32N or 33N; the rest as rejects."""
-    supported = F.col("srid").isin(25832, 25833)
-    rows = buildings.where(supported).select(
-        "source_id", "OID", reproject_to_wgs84(F.col("shape"), F.col("srid")).alias("shape"))
-    rejects = buildings.where(~F.coalesce(supported, F.lit(False))).select(
+#: ETRS89 / UTM zones 32N and 33N, in which the land registry delivers its layers.
+REGISTRY_SRIDS = (25832, 25833)
+
+
+def reproject_layer(layer: DataFrame, srids: tuple[int, ...] = SUPPORTED_SRIDS) -> tuple[DataFrame, DataFrame]:
+    """Every vertex to EPSG:4326 for rows in one of the given systems, and the other rows as rejects with a reason."""
+    supported = F.col("srid").isin(*srids)
+    rows = layer.where(supported).select(
+        "source_id", "OID", "srid", reproject_to_wgs84(F.col("shape"), F.col("srid")).alias("shape"))
+    rejects = layer.where(~F.coalesce(supported, F.lit(False))).select(
         "source_id", "OID", "srid",
         F.when(F.col("srid").isNull(), "missing_crs").otherwise("unsupported_crs").alias("reason"))
     return rows, rejects
 
 
 def run_reproject_wgs84(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The building layer in longitude and latitude; rows that cannot be converted are stored as a report."""
     session.ship_package(spark)
-    rows, _ = reproject_building_layer(read_table(spark, tables_dir, "building_layer"))
-    return rows
+    rows, rejects = reproject_layer(read_table(spark, tables_dir, "building_layer"), REGISTRY_SRIDS)
+    session.stored(rejects, "reproject-rejects")
+    return rows.drop("srid")
 
 
 def run_geometry_area(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -127,7 +137,10 @@ def run_geometry_area(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_conform_types(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return conform_building_types(read_table(spark, tables_dir, "building_layer"))
+    """Typed building attributes; rows with an unreadable date are also stored as a report with their raw value."""
+    conformed = conform_building_types(read_table(spark, tables_dir, "building_layer"))
+    session.stored(conform_rejects(conformed), "conform-rejects")
+    return conformed
 
 
 def run_duplicate_layer_records(spark: SparkSession, tables_dir: str) -> DataFrame:

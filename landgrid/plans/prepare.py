@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 from landgrid import session
 from landgrid.functions.dates import parse_layer_date
 from landgrid.functions.geometry import (
-    UTM_CENTRAL_MERIDIANS,
-    WGS84_SRID,
+    SUPPORTED_SRIDS,
     is_empty_shape,
     reproject_to_wgs84,
     shape_area,
@@ -57,10 +56,10 @@ def matched_pairs(buildings: DataFrame, parcels: DataFrame, reproject: bool = Tr
         ok = sources_with_crs(buildings, parcels)
         # Empty shapes and unsupported CRS codes match nothing: drop them before reprojecting.
         b = b.join(ok, "source_id", "left_semi").where(
-            ~is_empty_shape(F.col("b_shape")) & F.col("b_srid").isin(*UTM_CENTRAL_MERIDIANS, WGS84_SRID)
+            ~is_empty_shape(F.col("b_shape")) & F.col("b_srid").isin(*SUPPORTED_SRIDS)
         ).withColumn("b_shape", reproject_to_wgs84(F.col("b_shape"), F.col("b_srid")))
         p = p.join(ok, "source_id", "left_semi").where(
-            ~is_empty_shape(F.col("p_shape")) & F.col("p_srid").isin(*UTM_CENTRAL_MERIDIANS, WGS84_SRID)
+            ~is_empty_shape(F.col("p_shape")) & F.col("p_srid").isin(*SUPPORTED_SRIDS)
         ).withColumn("p_shape", reproject_to_wgs84(F.col("p_shape"), F.col("p_srid")))
     return within_join(b, p)
 

@@ -356,8 +356,10 @@ def run_building_registry_drift(spark: SparkSession, tables_dir: str, day: str =
 
 
 def run_geometry_to_multipolygon(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
+    """Footprints of one day as multipolygons; those that are none are stored as a report with the reason."""
     session.ship_package(spark)
-    ok, _ = geometry_to_multipolygon(read_prepared(spark, tables_dir, day))
+    ok, rejects = geometry_to_multipolygon(read_prepared(spark, tables_dir, day))
+    session.stored(rejects, "multipolygon-rejects")
     return ok
 
 

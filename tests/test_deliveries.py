@@ -6,11 +6,14 @@ import zipfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 from landgrid import session
 from landgrid.plans import deliveries, history, outlines
 from landgrid.schemas import PREPARED_COLUMNS
-from landgrid.sources.archive_layers import decode_archives
+from landgrid.sources.archive_layers import _attribute, decode_archives
+from landgrid.sources.archives import extract_members
+from landgrid.sources.shapefile import DbfField, character_set
 from tests.oracle import assert_same_rows, normalise
 
 
@@ -75,3 +78,43 @@ def test_parcels_take_their_own_outline(spark, data_dir):
     changed = {r.identifier for r in after if r.geometry != before[r.identifier].geometry}
     assert changed == usable & set(before) and changed
     assert all(r == before[r.identifier] for r in after if r.identifier not in changed)
+
+
+@pytest.mark.parametrize("name, expected", [
+    (b"UTF-8", "utf-8"), (b"utf8\r\n", "utf-8"), (b"65001", "utf-8"), (b"88591", "iso-8859-1"), (b"8859-15", "iso-8859-15"), (b"ISO 88592", "iso-8859-2"), (b"ANSI 1252", "cp1252"),
+    (b"1250", "cp1250"), (b"", "latin-1"), (b"no such set", "latin-1"), (b"hex", "latin-1"), (b"99999", "latin-1"), (b"\xff\x00", "latin-1"), (b"UTF-16", "latin-1")])
+def test_every_character_set_file_gives_an_encoding(name, expected):
+    assert "ä€š".encode(character_set(name), "replace") == "ä€š".encode(expected, "replace")
+
+
+def test_an_odd_character_set_loses_no_record(spark, data_dir):
+    files = spark.read.parquet(os.path.join(data_dir, "sf0.001", "archive_files.parquet"))
+    content = files.where(F.col("content").isNotNull()).orderBy("archive_uri").first()["content"]
+    source, found = zipfile.ZipFile(io.BytesIO(content)), []
+    for cpg in (None, "88591", "ANSI 1252", "nonsense"):
+        target = io.BytesIO()
+        with zipfile.ZipFile(target, "w") as out:
+            for name in source.namelist():
+                out.writestr(name, source.read(name) if cpg is None or not name.endswith(".cpg") else cpg)
+        table = spark.createDataFrame([("a.zip", bytearray(target.getvalue()))], "archive_uri string, content binary")
+        found.append(sorted(map(tuple, decode_archives(table).select("directory", "layer", "record", "OID", "problem").collect()), key=str))
+    assert len(found[0]) > 10 and all(rows == found[0] for rows in found)
+
+
+def test_a_number_beyond_its_column_is_null():
+    field = DbfField("ANZAHLGS", "N", 12, 0, 0)
+    assert [_attribute(field, text, "latin-1", IntegerType()) for text in (b"9999999999  ", b"          3 ", b"            ")] == [None, 3, None]
+
+
+def test_archives_of_one_name_are_both_unpacked(spark, scratch_dir):
+    def archive(text):
+        target = io.BytesIO()
+        with zipfile.ZipFile(target, "w") as out:
+            out.writestr("town/data/Flurstueck.shp", text)
+        return bytearray(target.getvalue())
+    archives = spark.createDataFrame([("https://a.example/x.zip", archive("one")), ("https://b.example/x.zip", archive("two")), ("https://b.example/y.zip", archive("three"))],
+                                     "archive_uri string, content binary")
+    selection = archives.select("archive_uri", F.lit("town/data/Flurstueck.shp").alias("member_path"))
+    written = extract_members(archives, selection, scratch_dir, "20240801").collect()
+    assert sorted(open(r.written_path).read() for r in written) == ["one", "three", "two"]
+    assert sum("/x.zip-" in r.written_path for r in written) == 2 and any("/y.zip/" in r.written_path for r in written)

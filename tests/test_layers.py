@@ -36,7 +36,7 @@ def test_rejects_keep_the_raw_values(spark, data_dir):
     flagged = conformed.where("rejected").count()
     assert len(rejects) == flagged > 0
     assert all(r.raw_value is not None and r.raw_value.strip() != "" for r in rejects)
-    rows, crs_rejects = L.reproject_building_layer(buildings)
+    rows, crs_rejects = L.reproject_layer(buildings, L.REGISTRY_SRIDS)
     assert rows.count() + crs_rejects.count() == buildings.count()
     reasons = {r.reason for r in crs_rejects.collect()}
     assert reasons <= {"missing_crs", "unsupported_crs"} and "missing_crs" in reasons
