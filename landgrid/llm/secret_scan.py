@@ -39,7 +39,8 @@ LEAST_SCORE = 0.5
 LEAST_NAME_FOR_PHRASES = 0.8
 
 SEPARATOR = re.compile(r"[=:]+>?")
-NAME = re.compile(r"""([A-Za-z_$][\w.$-]*)(?:\[\d*\]|["'\]]{0,2})[\x20\t]*$""", re.ASCII)
+#: The name before a separator, matched from there backwards on the reversed text.
+NAME_BACKWARDS = re.compile(r"""[\x20\t]*(?:\]\d*\[|["'\]]{0,2})([\w.$-]*[A-Za-z_$])""", re.ASCII)
 _TYPE = r"""(?:&(?:'\w+[\x20\t]+)?)?[*?]*(?:\[\d*\])*[A-Za-z_]\w*(?:(?:\.|::)\w+)*(?:\[[^=\n]*\]|<[^=\n]*>|\(\d+\))?[?*]?"""
 #: ``name: type`` or ``name type`` before an ``=``.
 DECLARED = re.compile(
@@ -48,7 +49,6 @@ TYPES = {"string", "str", "text", "char", "varchar", "nvarchar", "bytes", "byte"
 LITERAL = re.compile(r"""[\x20\t]*(?:(["'`])((?:\\.|(?!\1)[^\\\n])*)\1|([^\s"'`,;(){}\[\]]+))""")
 PARTS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+", re.ASCII)
 REFERENCE = re.compile(r"\$?\{?([A-Za-z_$][\w.$-]*)\}?$", re.ASCII)
-LONGEST_NAME = 100
 
 KINDS = ["assign", "access", "hex", "literal"]
 SPANS = ArrayType(StructType([
@@ -83,20 +83,27 @@ def assigned_literals(text: str) -> list[tuple[str, int, int]]:
     In ``name: type = literal`` and ``name type = literal`` the literal belongs to the declared
     name. It also counts for the word before the ``=``, as in ``note: password = literal``.
     """
-    pairs, constants, at = [], {}, 0
+    pairs, constants, at, statement, backwards = [], {}, 0, 0, text[::-1]
     for separator in SEPARATOR.finditer(text):
         if separator.start() < at:
             continue
-        before = text[max(0, separator.start() - LONGEST_NAME): separator.start()]
         value = LITERAL.match(text, separator.end())
         if not value:
             continue
-        name = NAME.search(before)
         start, end = value.span(2 if value[1] else 3)
-        earlier = REFERENCE.match(text[start:end]) if end - start <= LONGEST_NAME else None
-        known = not value[1] and earlier and earlier[1] in constants
-        declared = DECLARED.search(before) if separator[0] == "=" and (value[1] or known) else None
-        names = [m[1] for m in (name, declared) if m]
+        earlier = None if value[1] else REFERENCE.match(text, start, end)
+        known = earlier and earlier[1] in constants
+        name, declared = NAME_BACKWARDS.match(backwards, len(text) - separator.start()), None
+        if separator[0] == "=":
+            if value[1] or known:
+                # A declaration begins after the last assignment, in the same line and behind any semicolon.
+                statement = max(statement, text.rfind("\n", statement, separator.start()) + 1, text.rfind(";", statement, separator.start()) + 1)
+                declared = DECLARED.search(text[statement: separator.start()])
+            if declared:  # what stands between the declared name and the sign is its type, not a literal
+                while pairs and pairs[-1][1] >= statement + declared.end(1):
+                    pairs.pop()
+            statement = separator.end()
+        names = [n for n in (name and name[1][::-1], declared and declared[1]) if n]
         if not names:
             continue
         if known:

@@ -113,6 +113,9 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     place = np.arange(int(lengths.sum())) - np.repeat(offsets, lengths)
     terms = _BYTE[data[place + np.repeat(starts, lengths)]]
     terms *= _PLACE[place & 4095]
+    if lengths.max() > 4096:  # each further stretch of a long span has a factor of its own
+        stretch = place >> 12
+        terms *= np.where(stretch > 0, mix(stretch.astype(np.uint64)) | np.uint64(1), np.uint64(1))
     return mix(np.add.reduceat(terms, offsets) + lengths.astype(np.uint64))
 
 

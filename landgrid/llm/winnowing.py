@@ -28,7 +28,7 @@ _FACTOR = 0x9E3779B97F4A7C15
 
 
 def fingerprints(texts: pa.Array) -> list[np.ndarray]:
-    """Kept hashes of each text in order: 40 bits of hash, then 24 bits of the byte position.
+    """Kept hashes of each text in order: 32 bits of hash, then 32 bits of the byte position.
 
     A text shorter than a run has one hash of all its bytes; an empty one has none.
     """
@@ -44,19 +44,19 @@ def fingerprints(texts: pa.Array) -> list[np.ndarray]:
         place = np.arange(len(text)) - np.repeat(np.cumsum(runs) - runs, runs)
         hashes = mix(hashes[place + block.starts[text]])
         kept = window_minima(hashes, text, WINDOW)
-        packed = (hashes[kept] & ~np.uint64(0xFFFFFF)) | (place[kept] & 0xFFFFFF).astype(np.uint64)
+        packed = (hashes[kept] & ~np.uint64(0xFFFFFFFF)) | place[kept].astype(np.uint64)
         edges = np.searchsorted(text[kept], np.arange(len(block) + 1))
         found = [packed[a:b] for a, b in zip(edges[:-1], edges[1:])]
         short = np.flatnonzero((runs == 0) & (sizes > 0))
         for i, h in zip(short, hash_spans(block.data, block.starts[short], block.ends[short])):
-            found[i] = np.array([h & ~np.uint64(0xFFFFFF)], np.uint64)
+            found[i] = np.array([h & ~np.uint64(0xFFFFFFFF)], np.uint64)
         out += found
     return out
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
     """Jaccard similarity of the kept hashes, places aside; two empty fingerprints are alike."""
-    a, b = np.unique(a >> np.uint64(24)), np.unique(b >> np.uint64(24))
+    a, b = np.unique(a >> np.uint64(32)), np.unique(b >> np.uint64(32))
     common = len(np.intersect1d(a, b, assume_unique=True))
     return common / (len(a) + len(b) - common) if len(a) + len(b) else 1.0
 
