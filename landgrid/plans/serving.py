@@ -330,14 +330,15 @@ def run_load_snapshot(spark: SparkSession, tables_dir: str, day: str = DEFAULT_D
                     current=_registries(spark, tables_dir))
 
 
-def run_backfill_serving_tables(spark: SparkSession, tables_dir: str,
-                                sync_time: datetime.datetime | None = None) -> DataFrame:
-    root = session.work_dir(spark, "serving")
+def run_backfill_serving_tables(spark: SparkSession, tables_dir: str, sync_time: datetime.datetime | None = None,
+                                root: str | None = None) -> DataFrame:
+    """All stored days on top of the stored registry; a rerun with the ``root`` of a stopped run goes on where that ended."""
+    root = root or session.work_dir(spark, "serving")
     prepared = read_prepared(spark, tables_dir)
     if sync_time is None:
         last_day = prepared.agg(F.max("day")).collect()[0][0] or DEFAULT_DAY
         sync_time = default_sync_time(last_day)
-    backfill(spark, prepared, root, sync_time, current=_registries(spark, tables_dir))
+    backfill_by_day(spark, prepared, root, sync_time, current=_registries(spark, tables_dir))
     return serving_store.read(spark, root, "buildings")
 
 

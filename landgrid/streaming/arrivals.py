@@ -16,9 +16,16 @@ def announce(units: DataFrame, folder: str) -> None:
     units.distinct().write.mode("append").parquet(folder)
 
 
-def announcements(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """The announced units as a stream."""
-    return spark.readStream.schema(schema).parquet(folder)
+def announce_in_order(units: DataFrame, folder: str) -> None:
+    """Announce the distinct values of one column (such as days, few by nature) in ascending order, each by itself."""
+    for unit in units.distinct().orderBy(units.columns[0]).collect():
+        units.sparkSession.createDataFrame([unit], units.schema).coalesce(1).write.mode("append").parquet(folder)
+
+
+def announcements(spark: SparkSession, folder: str, schema: str, one_by_one: bool = False) -> DataFrame:
+    """The announced units as a stream; ``one_by_one`` gives each announcement a batch, and so a checkpoint, of its own."""
+    reader = spark.readStream.schema(schema)
+    return (reader.option("maxFilesPerTrigger", 1) if one_by_one else reader).parquet(folder)
 
 
 def whole_units(table: DataFrame, batch: DataFrame) -> DataFrame:

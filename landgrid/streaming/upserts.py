@@ -55,8 +55,8 @@ def run_stream_snapshot_upserts(spark: SparkSession, tables_dir: str,
     serving_store.create_if_missing(spark, root, "parcels", read_table(spark, tables_dir, "parcel_registry"))
     serving_store.create_if_missing(spark, root, "buildings", read_table(spark, tables_dir, "building_registry"))
     sync_time = sync_time or datetime.datetime(2024, 8, 1)
-    arrivals.announce(read_prepared(spark, tables_dir).select("day"), f"{root}/_days")
+    arrivals.announce_in_order(read_prepared(spark, tables_dir).select("day"), f"{root}/_days")
     query = start_serving_upserts(
-        arrivals.announcements(spark, f"{root}/_days", "day string"), lambda: read_prepared(spark, tables_dir), root, f"{root}/_checkpoint", sync_time)
+        arrivals.announcements(spark, f"{root}/_days", "day string", one_by_one=True), lambda: read_prepared(spark, tables_dir), root, f"{root}/_checkpoint", sync_time)
     query.awaitTermination()
     return serving_store.read(spark, root, "parcels")

@@ -127,3 +127,19 @@ def test_day_by_day_backfill_resumes_and_equals_one_pass(spark, data_dir, scratc
         a = normalise([tuple(r) for r in serving_store.read(spark, one_pass, table).collect()])
         b = normalise([tuple(r) for r in serving_store.read(spark, by_day, table).collect()])
         assert a == b
+
+
+def test_a_stopped_backfill_job_goes_on_with_the_first_missing_day(spark, data_dir, scratch_dir, monkeypatch):
+    tables, commit, done = os.path.join(data_dir, "sf0.001"), S.serving_store.commit, []
+
+    def stop_after_three(*args, **kwargs):
+        if len(done) == 3:
+            raise RuntimeError("stopped")
+        done.append(commit(*args, **kwargs))
+
+    monkeypatch.setattr(S.serving_store, "commit", stop_after_three)
+    with pytest.raises(RuntimeError):
+        S.run_backfill_serving_tables(spark, tables, root=scratch_dir)
+    monkeypatch.setattr(S.serving_store, "commit", lambda *args, **kwargs: done.append(commit(*args, **kwargs)))
+    assert_same_rows(S.run_backfill_serving_tables(spark, tables, root=scratch_dir), tables, S.BACKFILL_BUILDINGS_SQL)
+    assert len(done) == 3 + 2 * 3  # the second day again, and the two after it

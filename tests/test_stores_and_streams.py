@@ -364,3 +364,15 @@ def test_creating_serving_tables_leaves_an_existing_one_alone(spark, scratch_dir
     spark.createDataFrame([("mine",)], "identifier string").write.saveAsTable("own_tables.buildings")
     serving.create_serving_tables(spark, f"{scratch_dir}/store", "own_tables")
     assert [r.identifier for r in spark.table("own_tables.buildings").collect()] == ["mine"]
+
+
+def test_streamed_days_are_loaded_one_by_one(spark, data_dir, scratch_dir):
+    from landgrid.streaming import arrivals
+
+    days = spark.createDataFrame([("20240301",), ("20240101",), ("20240201",), ("20240101",)], "day string")
+    arrivals.announce_in_order(days, f"{scratch_dir}/days")
+    batches = []
+    query = arrivals.announcements(spark, f"{scratch_dir}/days", "day string", one_by_one=True).writeStream.foreachBatch(
+        lambda batch, _: batches.append([r.day for r in batch.collect()])).option("checkpointLocation", f"{scratch_dir}/progress").trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert batches == [["20240101"], ["20240201"], ["20240301"]]
