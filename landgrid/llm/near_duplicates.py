@@ -163,14 +163,16 @@ def _open_pairs(members: DataFrame, classes: DataFrame, sets: DataFrame, thresho
     first = lambda part: F.col("size") - F.ceil(F.col("size") * part - 1e-6) + 1
     leading = elements.join(shared, "shingle").withColumn("place", place).where(F.col("place") <= first(threshold))
     leading = stored(leading.select("shingle", "text_key", "root", "size", "place", (F.col("place") <= first(2 * threshold / (1 + threshold))).alias("early")), "leading")
-    a, b = stored(outside_largest_class(leading), "outside").alias("a"), leading.alias("b")
-    smaller_early = ((F.col("a.size") <= F.col("b.size")) & F.col("a.early")) | ((F.col("a.size") >= F.col("b.size")) & F.col("b.early"))
-    alike = (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.root") != F.col("b.root")) & smaller_early & (
-        F.least("a.size", "b.size") >= F.greatest("a.size", "b.size") * threshold - 1e-6)
+    outside = stored(outside_largest_class(leading), "outside")
+    alike = (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.root") != F.col("b.root")) & (F.col("a.size") <= F.col("b.size")) & (
+        F.col("a.size") >= F.col("b.size") * threshold - 1e-6)
     # From their first common shingle on, both sets must still have room for all that they need in common.
     room = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place")) + 1
     alike &= room >= (F.col("a.size") + F.col("b.size")) * (threshold / (1 + threshold)) - 1e-6
-    pairs = a.join(b, alike).select(F.col("a.text_key").alias("a"), F.col("b.text_key").alias("b"))
+    # The smaller text of a pair is outside the largest class, or the larger one is.
+    sides = (outside.where("early"), leading), (leading.where("early"), outside)
+    first, second = [a.alias("a").join(b.alias("b"), alike).select(F.col("a.text_key").alias("a"), F.col("b.text_key").alias("b")) for a, b in sides]
+    pairs = first.unionByName(second)
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
