@@ -4,9 +4,10 @@ The lines of a text are a chain. Each line has a few measured features, and
 neighbouring lines tend to have the same mark. Viterbi decoding finds the most
 likely marks, and a text is kept if enough of its words stand in content lines.
 
-The field is trained on labelled documents: every line of a document carries
-the document's quality label, and the likelihood of the whole chains is
-maximised. A few fixed rules on word counts come before it.
+The field is trained on labelled documents, whose lines carry the document's
+quality label, and on joined ones, a good document before or behind a bad one,
+which show it how marks change within a text. The likelihood of the whole chains
+is maximised. A few fixed rules on word counts come before it.
 """
 
 from __future__ import annotations
@@ -16,12 +17,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from landgrid import session
 from landgrid.llm.labels import labelled_sample
+from landgrid.llm.storage import stored
 from landgrid.llm.text_arrays import TextBlock, find_words, hash_spans, kgrams, mix, text_blocks
 from landgrid.sources.tables import read_table
 
@@ -145,7 +147,7 @@ def viterbi(model: LineModel, features: np.ndarray, text: np.ndarray) -> np.ndar
     return marks
 
 
-def fit(features: np.ndarray, text: np.ndarray, marks: np.ndarray, rounds: int = 120, decay: float = 0.01) -> LineModel:
+def fit(features: np.ndarray, text: np.ndarray, marks: np.ndarray, rounds: int = 150, decay: float = 0.0001) -> LineModel:
     """Maximise the mean log-likelihood of marked chains; without lines, all weights are zero."""
     model = LineModel(np.zeros(features.shape[1]), np.zeros((2, 2)))
     if not len(text):
@@ -168,7 +170,7 @@ def fit(features: np.ndarray, text: np.ndarray, marks: np.ndarray, rounds: int =
         slopes = [features.T @ (marks - content) / chains - decay * model.weights, (seen - joint.sum(axis=0)) / chains - decay * model.pairs]
         for values, slope, past in zip((model.weights, model.pairs), slopes, speed):
             past += slope**2
-            values += 0.3 * slope / np.sqrt(past + 1e-8)
+            values += 2 * slope / np.sqrt(past + 1e-8)
     return model
 
 
@@ -178,22 +180,43 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             found = measure(block)
             edges = np.searchsorted(found.line_text, np.arange(len(block) + 1))
             rows = [found.features[a:b].ravel() for a, b in zip(edges[:-1], edges[1:])]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("label").slice(block.first, len(block)), pa.array(rows, pa.list_(pa.float64()))], ["label", "features"])
+            marks = [batch.column(name).slice(block.first, len(block)) for name in ("label", "head")]
+            yield pa.RecordBatch.from_arrays([*marks, pa.array(rows, pa.list_(pa.float64()))], ["label", "head", "features"])
+
+
+def training_texts(sample: DataFrame) -> DataFrame:
+    """``text``, ``label`` of its first ``head`` lines that have a word (the other lines have the other label).
+
+    Every document of the sample stands alone, where ``head`` is null. Each of label 0 also stands
+    behind one of label 1, and before another. Rows that share a ``doc_id`` count once.
+    """
+    place = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")) - 1
+    texts = stored(sample.groupBy("doc_id", "label").agg(F.min("text").alias("text")).withColumn("place", place), "line_sample")
+    alone = texts.select("text", "label", F.lit(None).cast("int").alias("head"))
+    good = texts.where("label = 1").select("place", F.col("text").alias("good"))
+    n_good = good.count()
+    if not n_good:
+        return alone
+    bad = texts.where("label = 0").select(F.col("text").alias("bad"), "place", F.explode(F.array(F.lit(0), F.lit(1))).alias("label"))
+    both = bad.withColumn("place", (2 * F.col("place") + F.col("label")) % n_good).join(good, "place")
+    first, second = (F.when(F.col("label") == mark, F.col("good")).otherwise(F.col("bad")) for mark in (1, 0))
+    head = F.size(F.filter(F.split(first, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")))
+    return alone.unionByName(both.select(F.concat_ws("\n", first, second).alias("text"), "label", head.alias("head")))
 
 
 def train_line_model(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> LineModel:
     """A model of at most ``rows`` documents whose ``quality`` is known (1: content, 0: boilerplate)."""
     session.ship_package(documents.sparkSession)
-    sample = labelled_sample(documents, labels, "quality", rows).select("label", "text")
-    found = sample.mapInArrow(_lines, "label int, features array<double>").toArrow()
-    found = found.filter(pa.compute.greater(pa.compute.list_value_length(found["features"]), 0))
+    texts = training_texts(labelled_sample(documents, labels, "quality", rows))
+    found = texts.mapInArrow(_lines, "label int, head int, features array<double>").toArrow()
     width = measure(next(text_blocks(pa.array(["a"])))).features.shape[1]
-    lines = [np.asarray(x, float).reshape(-1, width) for x in found["features"].to_pylist()]
-    sizes = [len(x) for x in lines]
-    chain = np.repeat(np.arange(len(lines)), sizes)
-    marks = np.repeat(np.array(found["label"].to_pylist(), int), sizes) if lines else np.zeros(0, int)
-    return fit(np.concatenate(lines) if lines else np.zeros((0, width)), chain, marks)
+    lines, marks = [np.zeros((0, width))], [np.zeros(0, int)]
+    for label, head, features in zip(*(found[name].to_pylist() for name in ("label", "head", "features"))):
+        lines.append(np.asarray(features, float).reshape(-1, width))
+        at = np.arange(len(lines[-1]))
+        marks.append(np.where(at < (len(at) if head is None else head), label, 1 - label))
+    chain = np.repeat(np.arange(len(lines)), [len(x) for x in lines])
+    return fit(np.concatenate(lines), chain, np.concatenate(marks))
 
 
 def quality_of(model: LineModel):
