@@ -102,17 +102,46 @@ def _word_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(block.first, len(block)), pa.array(rows, pa.binary())], ["doc_id", "words"])
 
 
+def _equal_words(a: np.ndarray, b: np.ndarray) -> int:
+    """How many words two texts have in common at their beginnings."""
+    at, step, size = 0, 64, min(len(a), len(b))
+    while at < size:
+        end = min(at + step, size)
+        differ = a[at:end] != b[at:end]
+        if differ.any():
+            return at + int(differ.argmax())
+        at, step = end, 2 * step
+    return size
+
+
 def common_passages(a: np.ndarray, b: np.ndarray, shifts: list[int], min_words: int) -> list[tuple[int, int, int]]:
-    """``(start in a, start in b, words)`` of the longest equal runs on the given diagonals; none lies within another in ``b``."""
-    found = []
-    for shift in shifts:
-        low, high = max(0, -shift), min(len(a), len(b) - shift)
-        if high - low < min_words:
+    """``(start in a, start in b, words)`` of equal runs that hold every word of ``b`` in such a run on the given diagonals.
+
+    Runs are as long as they can be, and none lies within another in ``b``. Only the stretch of ``b``
+    that still has words outside all runs is compared, so texts that repeat one phrase stay cheap. The
+    diagonals come in a mixed order, since in their own each might add one word to the last.
+    """
+    found, covered, low, high = [], np.zeros(len(b), bool), 0, len(b)
+    for shift in np.random.default_rng(0).permutation(np.sort(np.asarray(shifts, np.int64))).tolist():
+        start, end = max(low, shift), min(high, len(a) + shift)
+        if start >= end:
             continue
-        equal = np.concatenate(([False], a[low:high] == b[low + shift: high + shift], [False]))
-        edges = np.flatnonzero(equal[1:] != equal[:-1])
-        starts, sizes = edges[::2], edges[1::2] - edges[::2]
-        found += [(low + int(s), low + shift + int(s), int(n)) for s, n in zip(starts, sizes) if n >= min_words]
+        equal = np.concatenate(([False], a[start - shift: end - shift] == b[start:end], [False]))
+        edges = np.flatnonzero(equal[1:] != equal[:-1]) + start
+        starts, ends = edges[::2], edges[1::2]
+        likely = (ends - starts >= min_words) | (starts == start) | (ends == end)
+        before = len(found)
+        for at, stop in zip(starts[likely].tolist(), ends[likely].tolist()):
+            if at == start:
+                at -= _equal_words(a[: at - shift][::-1], b[:at][::-1])
+            if stop == end:
+                stop += _equal_words(a[stop - shift:], b[stop:])
+            if stop - at >= min_words and not covered[at:stop].all():
+                found.append((at - shift, at, stop - at))
+                covered[at:stop] = True
+        if len(found) > before:
+            left = np.flatnonzero(~covered[low:high])
+            low, high = (low + int(left[0]), low + int(left[-1]) + 1) if len(left) else (high, high)
     kept, reach = [], -1
     for start, at, n in sorted(found, key=lambda x: (x[1], -x[2])):
         if at + n > reach:

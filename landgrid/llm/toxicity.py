@@ -29,7 +29,6 @@ from landgrid.sources.tables import read_table
 
 TRAINING_ROWS = 8000
 TREES, DEPTH = 15, 3
-LEXICON_ROWS = 2000
 LEAST_TOXIC_TEXTS = 8
 LEAST_RATIO = 20.0
 STEM_BYTES = (4, 5, 7)
@@ -93,14 +92,17 @@ def _distinct_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def learn_lexicon(sample: DataFrame) -> np.ndarray:
-    """Hashes of at most ``LEXICON_ROWS`` words and word beginnings that mark toxic texts of the sample."""
+    """Hashes of all words and word beginnings that mark toxic texts of the sample.
+
+    Each stands in ``LEAST_TOXIC_TEXTS`` of them or more, so the bounded sample bounds their number.
+    """
     totals = {r.label: r["count"] for r in sample.groupBy("label").count().collect()}
     if not totals.get(0) or not totals.get(1):
         return np.zeros(0, np.uint64)
     counts = sample.select("text", "label").mapInArrow(_distinct_stems, "stem long, label int").groupBy("stem").agg(
         F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("other"))
     ratio = (F.col("toxic") / totals[1]) / ((F.col("other") + 0.5) / totals[0])
-    found = counts.where((F.col("toxic") >= LEAST_TOXIC_TEXTS) & (ratio >= LEAST_RATIO)).orderBy(F.desc("toxic"), "stem").limit(LEXICON_ROWS)
+    found = counts.where((F.col("toxic") >= LEAST_TOXIC_TEXTS) & (ratio >= LEAST_RATIO))
     return np.sort(np.array([r.stem for r in found.collect()], np.int64).astype(np.uint64))
 
 
