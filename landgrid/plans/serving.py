@@ -225,33 +225,17 @@ def backfill(spark: SparkSession, prepared: DataFrame, root: str,
         serving_store.commit(spark, upsert(current_table, prepared, table, sync_time, by_day=True), root, table)
 
 
-def _progress_path(root: str) -> str:
-    return f"{root.rstrip('/')}/_backfill/loaded_through"
-
-
 def _read_progress(spark: SparkSession, root: str) -> str | None:
+    """The last day that a backfill finished: each leaves a file of its name."""
     fs, Path = serving_store._fs(spark, root)
-    path = Path(_progress_path(root))
-    if not fs.exists(path):
-        return None
-    stream = fs.open(path)
-    try:
-        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").strip() or None
-    finally:
-        stream.close()
+    path = Path(f"{root.rstrip('/')}/_backfill")
+    days = [s.getPath().getName() for s in fs.listStatus(path)] if fs.exists(path) else []
+    return max(days, default=None)
 
 
 def _write_progress(spark: SparkSession, root: str, day: str) -> None:
     fs, Path = serving_store._fs(spark, root)
-    staged = Path(f"{_progress_path(root)}.{day}")
-    out = fs.create(staged, True)
-    try:
-        out.write(bytearray(day.encode("utf-8")))
-    finally:
-        out.close()
-    target = Path(_progress_path(root))
-    fs.delete(target, False)
-    fs.rename(staged, target)
+    fs.createNewFile(Path(f"{root.rstrip('/')}/_backfill/{day}"))
 
 
 def backfill_by_day(spark: SparkSession, prepared: DataFrame, root: str,
@@ -259,7 +243,7 @@ def backfill_by_day(spark: SparkSession, prepared: DataFrame, root: str,
     """Load the stored days one after another, resuming after a stop.
 
     Each day is committed to both tables and then recorded in
-    ``_backfill/loaded_through``; a rerun starts from the first day after it.
+    ``_backfill/``; a rerun starts from the first day after the last one there.
     Gives the same tables as ``backfill`` (one pass), at one commit per day;
     returns the days loaded by this run.  The day list is one row per
     stored day.
