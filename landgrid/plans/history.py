@@ -18,7 +18,8 @@ def prepared_history(prepared: DataFrame) -> DataFrame:
     # Numbering the days sorts one row per stored day.
     days = prepared.select("day").distinct().withColumn("at", F.row_number().over(Window.orderBy("day")))
     held = F.sort_array(F.collect_set(F.struct("at", "day")))
-    records = prepared.join(days, "day").groupBy(*PREPARED_COLUMNS).agg(held.alias("held"))
+    # Sending every task the few days leaves the rows where they are: joined by key, a whole day would meet in one task.
+    records = prepared.join(F.broadcast(days), "day").groupBy(*PREPARED_COLUMNS).agg(held.alias("held"))
     at = lambda i: F.get("held", i)["at"]
     first = F.filter("held", lambda d, i: (i == 0) | (at(i - 1) < d["at"] - 1))
     last = F.filter("held", lambda d, i: (i == F.size("held") - 1) | (at(i + 1) > d["at"] + 1))

@@ -10,7 +10,7 @@ from pyspark.sql.types import IntegerType
 
 from landgrid import session
 from landgrid.plans import deliveries, history, outlines
-from landgrid.schemas import PREPARED_COLUMNS
+from landgrid.schemas import PREPARED_COLUMNS, PREPARED_SCHEMA
 from landgrid.sources.archive_layers import _attribute, decode_archives
 from landgrid.sources.archives import extract_members
 from landgrid.sources.shapefile import DbfField, character_set
@@ -32,6 +32,24 @@ def test_history_splits_a_record_that_returns(spark, data_dir):
     assert got == {(False, "20240101", "20240301"), (False, "20240501", "20240501"), (True, "20240401", "20240401")}
 
 
+def test_history_gathers_no_whole_day_in_one_task(spark):
+    columns = [F.lit(None).cast(f.dataType).alias(f.name) for f in PREPARED_SCHEMA if f.name not in ("building_identifier", "day")]
+    stored = spark.range(400).select(F.col("id").cast("string").alias("building_identifier"), *columns,
+                                     F.when(F.col("id") < 390, "20240101").otherwise("20240201").alias("day"))
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    old = spark.conf.get(setting)
+    try:
+        # No table counts as small, as with a large store.
+        spark.conf.set(setting, "-1")
+        found = history.prepared_history(stored)
+        days = found.groupBy("valid_from", "valid_to").count().collect()
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(setting, old)
+    assert sorted(map(tuple, days)) == [("20240101", "20240101", 390), ("20240201", "20240201", 10)]
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+
+
 def test_layers_of_archives_and_reasons(spark, data_dir):
     session.ship_package(spark)
     files = spark.read.parquet(os.path.join(data_dir, "sf0.001", "archive_files.parquet"))
